@@ -1,0 +1,15 @@
+import pytest
+from helpers import assert_same
+
+from rosterflow.plans import reports as jobs
+from rosterflow.plans.reference_sql import reference_sql
+
+SF = ["sf001", "sf01", "odd"]
+
+
+@pytest.mark.parametrize("where", SF)
+def test_event_dashboard_matches_sql(spark, request, where):
+    d = request.getfixturevalue(where)
+    df = jobs.event_dashboard(spark, d)
+    assert df.columns == ["organization_id", "event_id", "name", "registered", "pending", "position"]
+    assert_same(df, d, reference_sql("event_dashboard"))
