@@ -21,7 +21,7 @@ def date_label(d="event_date", missing: str | None = "No date set") -> Column:
 
 def local_time(ts, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone``, as a timestamp without zone."""
-    return F.convert_timezone(F.lit(zone), _col(ts))
+    return F.convert_timezone(None, F.lit(zone), _col(ts))
 
 
 def relative_time(ts, now, zone: str = "UTC", style: str = "participant") -> Column:
