@@ -80,8 +80,11 @@ def spark_rows(df, columns=None):
 
 
 def assert_same(df, tables_dir: str, sql: str, columns=None):
-    columns = columns or df.columns
-    expected = rows_of(run_sql(tables_dir, sql), columns)
+    ref = run_sql(tables_dir, sql)
+    missing = [c for c in ref.columns if c not in df.columns]
+    assert not missing, f"columns missing from the job: {missing}"
+    columns = columns or [c for c in df.columns if c in ref.columns]
+    expected = rows_of(ref, columns)
     got = spark_rows(df, columns)
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
     for g, e in zip(got, expected):
