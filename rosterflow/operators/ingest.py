@@ -40,10 +40,7 @@ UNSUPPORTED_EXTENSIONS = ("xls",)
 IDENTIFIER_PRIORITY = (("dni", "dni"), ("email", "email"), ("name", "full_name"))
 
 
-@F.pandas_udf("string")
-def strip_accents(s: pd.Series) -> pd.Series:
-    """Removes combining marks after compatibility decomposition ('Área' -> 'Area')."""
-
+def _strip_accents(s: pd.Series) -> pd.Series:
     def one(x):
         if x is None:
             return None
@@ -52,6 +49,15 @@ def strip_accents(s: pd.Series) -> pd.Series:
     return s.map(one)
 
 
+def strip_accents(c: Column) -> Column:
+    """Removes combining marks after compatibility decomposition ('Área' -> 'Area').
+
+    Spark has no accent folding; this small vectorized helper runs on header
+    names only, never on data rows.
+    """
+    return F.pandas_udf(_strip_accents, "string")(c)
+
+
 def normalize_header(c: Column) -> Column:
     """Header as matched against role words: no byte-order mark, lower case, no
     accents, non-alphanumerics as single spaces, trimmed."""

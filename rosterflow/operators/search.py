@@ -43,10 +43,19 @@ def like_pattern(t: Column) -> Column:
     return F.concat(F.lit("%"), F.replace(escaped, F.lit("*"), F.lit("%")), F.lit("%"))
 
 
-def _any_like(pattern: Column, fields) -> Column:
+def has_wildcard(t: Column) -> Column:
+    """True when a term holds '%', '*' or '_'."""
+    return t.rlike(r"[%*_]")
+
+
+def _any_like(pattern: Column, fields, t: Column | None = None) -> Column:
+    """Any field matches the term. Terms without wildcards are plain substring
+    tests; only wildcard terms pay for a pattern match."""
     cond = None
     for f in fields:
         c = F.like(F.lower(F.col(f)), pattern)
+        if t is not None:
+            c = F.when(F.col("_wild"), c).otherwise(F.contains(F.lower(F.col(f)), t))
         cond = c if cond is None else (cond | c)
     return F.coalesce(cond, F.lit(False))
 
@@ -62,12 +71,12 @@ def _any_contains(t: Column, fields) -> Column:
 def roster_matches(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame) -> DataFrame:
     """All (term, pending roster row) matches, uncapped. Output: term_id, t, roster row columns."""
     st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
-    st = st.withColumn("pattern", like_pattern(F.col("t")))
+    st = st.withColumn("pattern", like_pattern(F.col("t"))).withColumn("_wild", has_wildcard(F.col("t")))
     pending = roster.where(~F.col("is_registered")).select(
         F.col("id").alias("roster_id"), "event_id", "uploaded_at", *ROSTER_FIELDS
     )
     cond = (st["event_id"] == pending["event_id"]) & (
-        (st["t"] == "") | _any_like(st["pattern"], ROSTER_FIELDS)
+        (st["t"] == "") | _any_like(st["pattern"], ROSTER_FIELDS, st["t"])
     )
     return st.join(pending, cond, "inner").select("term_id", "t", "roster_id", "uploaded_at")
 
@@ -95,9 +104,10 @@ def search_miss_report(terms: DataFrame, roster: DataFrame, reg_events: DataFram
     """
     st = scoped_terms(terms, reg_events, users, "roster")
     pending = roster.where(~F.col("is_registered")).select(F.col("event_id").alias("r_event"), *ROSTER_FIELDS)
-    allowed = st.where(F.col("allowed")).withColumn("pattern", like_pattern(F.col("t")))
+    allowed = st.where(F.col("allowed")).withColumn("pattern", like_pattern(F.col("t"))).withColumn(
+        "_wild", has_wildcard(F.col("t")))
     cond = (allowed["event_id"] == pending["r_event"]) & (
-        (allowed["t"] == "") | _any_like(allowed["pattern"], ROSTER_FIELDS)
+        (allowed["t"] == "") | _any_like(allowed["pattern"], ROSTER_FIELDS, allowed["t"])
     )
     hits = allowed.join(pending, cond, "left_semi").select("term_id", F.lit(True).alias("hit"))
     return (
