@@ -66,6 +66,14 @@ def header_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.header_vocabulary(t.sheet_rows, t.upload_files, SAMPLE_ROWS)
 
 
+def column_role_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned role for every uploaded column, with held-out evaluation."""
+    from rosterflow.operators.role_model import column_role_model as model
+
+    t = Tables(spark, tables_dir)
+    return model(t.sheet_rows, t.upload_files)
+
+
 def _rows_loaded(normalized: DataFrame) -> DataFrame:
     return normalized.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
 
