@@ -91,9 +91,23 @@ def data_rows(sheet_rows: DataFrame) -> DataFrame:
     return distinct_rows(sheet_rows.where(non_blank(F.col("cells"))))
 
 
+def file_summary(sheet_rows: DataFrame) -> DataFrame:
+    """One row per file that has rows, from a single aggregate over the sheet rows.
+
+    Output: file_id, header, has_data (a non-blank row exists), first_cells
+    (cells of the lowest-numbered non-blank row, or null).
+    """
+    nb = non_blank(F.col("cells"))
+    return sheet_rows.groupBy("file_id").agg(
+        F.min_by("header", "row_no").alias("header"),
+        F.bool_or(nb).alias("has_data"),
+        F.min_by(F.when(nb, F.col("cells")), F.when(nb, F.col("row_no"))).alias("first_cells"),
+    )
+
+
 def file_headers(sheet_rows: DataFrame) -> DataFrame:
     """One header list per file that has rows. Output: file_id, header."""
-    return sheet_rows.groupBy("file_id").agg(F.min_by("header", "row_no").alias("header"))
+    return file_summary(sheet_rows).select("file_id", "header")
 
 
 def sheet_columns(sheet_rows: DataFrame) -> DataFrame:
@@ -102,12 +116,10 @@ def sheet_columns(sheet_rows: DataFrame) -> DataFrame:
     The first data row is the lowest-numbered non-blank row.
     Output: file_id, position, column_name, in_first_row.
     """
-    first = sheet_rows.where(non_blank(F.col("cells"))).groupBy("file_id").agg(
-        F.min_by("cells", "row_no").alias("first_cells")
-    )
-    cols = file_headers(sheet_rows).select("file_id", F.posexplode("header").alias("pos", "column_name"))
-    filled = F.coalesce(F.try_element_at(F.col("first_cells"), F.col("column_name")) != "", F.lit(False))
-    return cols.join(first, "file_id", "left").select(
+    cols = file_summary(sheet_rows).select("file_id", "first_cells",
+                                           F.posexplode("header").alias("pos", "column_name"))
+    filled = F.try_element_at(F.col("first_cells"), F.col("column_name")) != ""
+    return cols.select(
         "file_id", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
         F.coalesce(filled, F.lit(False)).alias("in_first_row"),
     )
@@ -127,7 +139,7 @@ def sheet_sample(sheet_rows: DataFrame, n: int = 5) -> DataFrame:
     return first.dropDuplicates(["file_id", "row_no"])
 
 
-def _value_roles(sample: DataFrame, columns: DataFrame) -> DataFrame:
+def _value_roles(sample: DataFrame) -> DataFrame:
     """Role suggested by a column's sample values. Output: file_id, column_name, value_role."""
     values = sample.select("file_id", F.explode("cells").alias("column_name", "v")).where(
         F.col("v").isNotNull() & (F.col("v") != "")
@@ -141,42 +153,41 @@ def _value_roles(sample: DataFrame, columns: DataFrame) -> DataFrame:
         F.when(F.col("n_email") >= F.lit(VALUE_SHARE) * F.col("n"), F.lit("email"))
         .when(F.col("n_dni") >= F.lit(VALUE_SHARE) * F.col("n"), F.lit("dni"))
     )
-    return stats.where(F.col("n") > 0).select("file_id", "column_name", role.alias("value_role")).join(
-        columns.select("file_id", "column_name"), ["file_id", "column_name"], "left_semi"
-    )
+    return stats.select("file_id", "column_name", role.alias("value_role")).where(F.col("value_role").isNotNull())
 
 
 def column_roles(sheet_rows: DataFrame, upload_files: DataFrame, n: int = 5) -> DataFrame:
-    """Every (file, column, role) that the inference rules consider, with its priority.
+    """Every (file, column) of files with data, with the roles the inference rules consider.
 
     priority 0: operator override naming a header column; 1: header word;
     2: sample values (only for columns without a header role). Lower wins,
-    then the leftmost column. Output: file_id, role, column_name, priority, pos.
+    then the leftmost column. A column no rule considers appears once with a
+    null role. Output: file_id, pos, column_name, role, priority.
     """
-    has_data = sheet_rows.where(non_blank(F.col("cells"))).select("file_id").distinct()
-    headers = file_headers(sheet_rows).join(has_data, "file_id", "left_semi")
-    columns = headers.select("file_id", F.posexplode("header").alias("pos", "column_name"))
+    columns = file_summary(sheet_rows).where(F.col("has_data")).select(
+        "file_id", F.posexplode("header").alias("pos", "column_name"))
     columns = columns.withColumn("header_role", header_role(normalize_header(F.col("column_name"))))
-    value = _value_roles(sheet_sample(sheet_rows, n), columns)
-    by_header = columns.where(F.col("header_role").isNotNull()).select(
-        "file_id", F.col("header_role").alias("role"), "column_name", F.lit(1).alias("priority"), "pos"
-    )
-    by_value = (
-        columns.where(F.col("header_role").isNull())
-        .join(value, ["file_id", "column_name"])
-        .where(F.col("value_role").isNotNull())
-        .select("file_id", F.col("value_role").alias("role"), "column_name", F.lit(2).alias("priority"), "pos")
-    )
     overrides = (
         upload_files.where(F.col("override_mapping").isNotNull())
         .select("file_id", F.explode("override_mapping").alias("role", "column_name"))
         .where(F.col("role").isin(*ROLES))
-        .join(columns.select("file_id", "column_name", "pos"), ["file_id", "column_name"])
-        .select("file_id", "role", "column_name", F.lit(0).alias("priority"), "pos")
+        .groupBy("file_id", "column_name").agg(F.collect_set("role").alias("override_roles"))
     )
-    return by_header.unionByName(by_value).unionByName(overrides).join(
-        headers.select("file_id"), "file_id", "left_semi"
+    j = columns.join(_value_roles(sheet_sample(sheet_rows, n)), ["file_id", "column_name"], "left").join(
+        overrides, ["file_id", "column_name"], "left")
+
+    def cand(role, priority):
+        return F.struct(role.alias("role"), F.lit(priority).alias("priority"))
+
+    empty = F.array().cast("array<struct<role:string,priority:int>>")
+    candidates = F.concat(
+        F.transform(F.coalesce("override_roles", F.array().cast("array<string>")), lambda r: cand(r, 0)),
+        F.when(F.col("header_role").isNotNull(), F.array(cand(F.col("header_role"), 1))).otherwise(empty),
+        F.when(F.col("header_role").isNull() & F.col("value_role").isNotNull(),
+               F.array(cand(F.col("value_role"), 2))).otherwise(empty),
     )
+    return j.select("file_id", "pos", "column_name", F.explode_outer(candidates).alias("c")).select(
+        "file_id", "pos", "column_name", F.col("c.role").alias("role"), F.col("c.priority").alias("priority"))
 
 
 def column_mapping(sheet_rows: DataFrame, upload_files: DataFrame, n: int = 5) -> DataFrame:
@@ -186,11 +197,9 @@ def column_mapping(sheet_rows: DataFrame, upload_files: DataFrame, n: int = 5) -
     mapped, else email, else name (the full_name column), else null.
     Output: file_id, full_name, email, dni, area, identifier_type, identifier_column.
     """
-    has_data = sheet_rows.where(non_blank(F.col("cells"))).select("file_id").distinct()
-    picked = column_roles(sheet_rows, upload_files, n).groupBy("file_id").pivot("role", list(ROLES)).agg(
+    m = column_roles(sheet_rows, upload_files, n).groupBy("file_id").pivot("role", list(ROLES)).agg(
         F.min_by("column_name", F.struct("priority", "pos"))
     )
-    m = has_data.join(picked, "file_id", "left")
     for r in ROLES:
         if r not in m.columns:
             m = m.withColumn(r, F.lit(None).cast("string"))

@@ -44,17 +44,26 @@ def _violations(df: DataFrame, table: str, cond, rule: str) -> DataFrame:
     return df.where(cond).select(F.lit(table).alias("table_name"), F.col("id"), F.lit(rule).alias("rule"))
 
 
+def _row_rules(table: str, df: DataFrame) -> DataFrame:
+    """NOT NULL and domain rules of one table in a single scan: each row emits the
+    names of the rules it breaks."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in NOT_NULL[table]]
+    for (t, col), domain in DOMAINS.items():
+        if t == table:
+            checks.append(F.when(F.col(col).isNotNull() & ~F.col(col).isin(*domain), F.lit(f"domain:{col}")))
+    broken = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return (df.select("id", broken.alias("rules")).where(F.size("rules") > 0)
+            .select(F.lit(table).alias("table_name"), "id", F.explode("rules").alias("rule")))
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Every (table_name, id, rule) broken in the five tables.
 
     ``tables`` maps names to DataFrames: organizations, users, reg_events,
-    participants, roster and auth_accounts.
+    participants, roster and auth_accounts. Row rules take one scan per table;
+    key and uniqueness rules one aggregate each; every reference one anti-join.
     """
-    parts = []
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(_violations(df, table, F.col(c).isNull(), f"not_null:{c}"))
+    parts = [_row_rules(table, tables[table]) for table in NOT_NULL]
     for table in NOT_NULL:
         dup = tables[table].groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         parts.append(dup.select(F.lit(table).alias("table_name"), "id", F.lit("duplicate_id").alias("rule")))
@@ -63,9 +72,6 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("n") > 1)
     parts.append(users.join(dup_mail.select("email"), "email", "left_semi").select(
         F.lit("users").alias("table_name"), "id", F.lit("duplicate_email").alias("rule")))
-    for (table, col), domain in DOMAINS.items():
-        parts.append(_violations(tables[table], table, F.col(col).isNotNull() & ~F.col(col).isin(*domain),
-                                 f"domain:{col}"))
     for (table, col), parent in FOREIGN_KEYS.items():
         parent_ids = tables[parent].select(F.col("id").alias("_ref")).distinct()
         child = tables[table].where(F.col(col).isNotNull())

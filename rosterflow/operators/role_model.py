@@ -53,7 +53,7 @@ def column_features(sheet_rows: DataFrame) -> DataFrame:
 def column_labels(sheet_rows: DataFrame, upload_files: DataFrame) -> DataFrame:
     """Label per (file, column): override role, else header-word role, else 'none' when
     neither a header word nor a value pattern suggests a role; other columns stay unlabelled."""
-    roles = column_roles(sheet_rows, upload_files)
+    roles = column_roles(sheet_rows, upload_files).where(F.col("role").isNotNull())
     best = roles.groupBy("file_id", "column_name").agg(F.min_by("role", "priority").alias("role"),
                                                        F.min("priority").alias("priority"))
     return best.select("file_id", "column_name",
