@@ -40,8 +40,8 @@ def check_in_batch(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, store:
     new_p = C.checked_in_participants(outcomes, now)
     links = outcomes.where(F.col("status") == "checked_in").select(
         "roster_id", row_id("participant", "roster_id").alias("participant_id"))
-    store.write_table(version, "participants", C.append_rows(t.participants, new_p))
-    store.write_table(version, "roster", C.mark_registered(t.roster, links))
+    store.write_tables(version, {"participants": C.append_rows(t.participants, new_p),
+                                 "roster": C.mark_registered(t.roster, links)})
     store.commit(version, ["checkin_outcomes", "participants", "roster"])
     return outcomes.select("request_id", "roster_id", "status", "full_name", "email", "dni", "area")
 

@@ -117,8 +117,7 @@ def roster_upload_ingest(spark: SparkSession, tables_dir: str, store: SnapshotSt
     version = version or version_label("roster_upload_ingest", DEFAULT_NOW, tables_dir)
     gated = store.write_table(version, "upload_gate", _gated(t))
     applied = I.applied_files(gated)
-    normalized = _normalized(t, gated)
-    store.write_table(version, "roster", I.roster_replace(t.roster, normalized, applied))
+    normalized = store.write_table(version, "normalized_rows", _normalized(t, gated))
     loaded = _rows_loaded(normalized)
     accepted = F.col("status") == "accepted"
     report = (
@@ -131,9 +130,13 @@ def roster_upload_ingest(spark: SparkSession, tables_dir: str, store: SnapshotSt
             F.coalesce("_applied", F.lit(False)).alias("applied"),
         )
     )
-    report = store.write_table(version, "ingest_report", report)
-    store.write_table(version, "ingest_quarantine",
-                      gated.where(~accepted).select("file_id", "path", "event_id", "actor_id", "uploaded_at",
-                                                    F.col("status").alias("reason")))
-    store.commit(version, ["upload_gate", "roster", "ingest_report", "ingest_quarantine"])
+    quarantine = gated.where(~accepted).select("file_id", "path", "event_id", "actor_id", "uploaded_at",
+                                               F.col("status").alias("reason"))
+    written = store.write_tables(version, {
+        "roster": I.roster_replace(t.roster, normalized, applied),
+        "ingest_report": report,
+        "ingest_quarantine": quarantine,
+    })
+    report = written["ingest_report"]
+    store.commit(version, ["upload_gate", "normalized_rows", "roster", "ingest_report", "ingest_quarantine"])
     return report

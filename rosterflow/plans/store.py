@@ -12,6 +12,7 @@ content. There is one writer per store.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ class SnapshotStore:
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_tables(self, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Writes independent tables of a version concurrently (one Spark job each)."""
+        if len(tables) <= 1:
+            return {n: self.write_table(version, n, df) for n, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {n: pool.submit(self.write_table, version, n, df) for n, df in tables.items()}
+            return {n: f.result() for n, f in futures.items()}
+
     def commit(self, version: str, tables) -> None:
         """Makes a version visible: written after all of its tables."""
         record = self.spark.createDataFrame([(version, sorted(tables))], _COMMIT_SCHEMA)
@@ -59,7 +68,7 @@ class SnapshotStore:
 
     def write_version(self, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Writes every table of a version, then commits it. Returns the written tables."""
-        out = {name: self.write_table(version, name, df) for name, df in tables.items()}
+        out = self.write_tables(version, tables)
         self.commit(version, list(tables))
         return out
 
