@@ -18,6 +18,16 @@ def pending_roster(roster: DataFrame) -> DataFrame:
     return roster.where(~F.col("is_registered"))
 
 
+def event_participants(participants: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """Participants of the given events (``event_ids`` has a column event_id)."""
+    return participants.join(event_ids.select("event_id").distinct(), "event_id", "left_semi")
+
+
+def event_roster(roster: DataFrame, event_ids: DataFrame) -> DataFrame:
+    """The whole roster of the given events (``event_ids`` has a column event_id)."""
+    return roster.join(event_ids.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def event_roster_listing(roster: DataFrame) -> DataFrame:
     """Every event's pending roster as escaped display rows, newest upload first.
 

@@ -248,3 +248,31 @@ def test_check_in_job_publishes_both_tables(spark, sf001, scratch):
     flagged = store.read("roster", "v1").where("is_registered").count() - t.roster.where("is_registered").count()
     assert flagged == n
     assert set(store.committed_versions().first()["tables"]) == {"checkin_outcomes", "participants", "roster"}
+
+
+def test_general_cascade(spark, world):
+    users, events, roster = world
+    parts = frame(spark, schemas.PARTICIPANTS, [
+        ("p1", "ev-a", "ast-a", "participant", "A", "a@x", None, "IT", T0, T0),
+        ("p2", "ev-b", "adm-b", "participant", "B", "b@x", None, "IT", T0, T0),
+    ])
+    roster = roster.unionByName(frame(spark, schemas.ROSTER, [
+        ("r9", "ev-b", "dni", "9", None, None, None, None, None, True, "p2", T0, "f", 9)]))
+    orgs = frame(spark, schemas.ORGANIZATIONS, [(ORG_A, "A", T0), (ORG_B, "B", T0)])
+    accounts = frame(spark, schemas.AUTH_ACCOUNTS, [("ast-a", "b@x.io", "{}", T0)])
+    tables = {"users": users, "reg_events": events, "participants": parts, "roster": roster,
+              "organizations": orgs, "auth_accounts": accounts}
+
+    out, refusals = C.cascade(tables, "organizations", spark.createDataFrame([(ORG_B,)], "id string"))
+    assert refusals.count() == 0
+    assert {r["id"] for r in out["reg_events"].collect()} == {"ev-a", "ev-a-del", "ev-none"}
+    assert {r["id"] for r in out["participants"].collect()} == {"p1"}
+    assert "r9" not in {r["id"] for r in out["roster"].collect()}
+    assert "adm-b" not in {r["id"] for r in out["users"].collect()}
+
+    out, refusals = C.cascade(tables, "auth_accounts", spark.createDataFrame([("ast-a",)], "id string"))
+    assert refusals.count() == 0
+    assert {r["id"]: r["registered_by"] for r in out["participants"].collect()}["p1"] is None
+
+    _, refusals = C.cascade(tables, "users", spark.createDataFrame([("adm-a",)], "id string"))
+    assert {r["event_id"] for r in refusals.collect()} == {"ev-a", "ev-a-del", "ev-none"}
