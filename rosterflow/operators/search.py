@@ -17,6 +17,9 @@ from rosterflow.operators.access import scoped_events
 from rosterflow.operators.ordering import rank_within, top_k_within
 
 ROSTER_FIELDS = ("full_name", "email", "dni", "identifier_value")
+# Buckets a large event's rows are split into: every term is tested against
+# each bucket in a separate task.
+SALT_BUCKETS = 16
 PARTICIPANT_FIELDS = ("full_name", "email", "area")
 
 
@@ -48,14 +51,37 @@ def has_wildcard(t: Column) -> Column:
     return t.rlike(r"[%*_]")
 
 
+def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: str, row_key: str, cond: Column,
+                how: str = "inner", buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Joins terms to the rows of their event with the match as join condition.
+
+    Rows get a bucket from a hash of ``row_key``; each term is copied into
+    every bucket. The join key (event, bucket) spreads one event's rows, and
+    the matching work of its terms, over ``buckets`` tasks, whatever the join
+    strategy. Terms are few next to rows, so copying them is cheap.
+    """
+    spark = terms.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    t = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).repartition(
+        n, term_event, "_salt")
+    r = rows.withColumn("_salt_r", F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int"))
+    on = (t[term_event] == r[row_event]) & (t["_salt"] == r["_salt_r"]) & cond
+    return t.join(r, on, how).drop("_salt", "_salt_r")
+
+
+def lowered(df: DataFrame, fields) -> DataFrame:
+    """Adds ``_lc_<field>`` = lower(field) once per row, before rows meet terms."""
+    return df.select("*", *[F.lower(F.col(f)).alias(f"_lc_{f}") for f in fields])
+
+
 def _any_like(pattern: Column, fields, t: Column | None = None) -> Column:
-    """Any field matches the term. Terms without wildcards are plain substring
-    tests; only wildcard terms pay for a pattern match."""
+    """Any (lower-cased) field matches the term. Terms without wildcards are
+    plain substring tests; only wildcard terms pay for a pattern match."""
     cond = None
     for f in fields:
-        c = F.like(F.lower(F.col(f)), pattern)
+        c = F.like(F.col(f"_lc_{f}"), pattern)
         if t is not None:
-            c = F.when(F.col("_wild"), c).otherwise(F.contains(F.lower(F.col(f)), t))
+            c = F.when(F.col("_wild"), c).otherwise(F.contains(F.col(f"_lc_{f}"), t))
         cond = c if cond is None else (cond | c)
     return F.coalesce(cond, F.lit(False))
 
@@ -63,7 +89,7 @@ def _any_like(pattern: Column, fields, t: Column | None = None) -> Column:
 def _any_contains(t: Column, fields) -> Column:
     cond = None
     for f in fields:
-        c = F.contains(F.lower(F.col(f)), t)
+        c = F.contains(F.col(f"_lc_{f}"), t)
         cond = c if cond is None else (cond | c)
     return F.coalesce(cond, F.lit(False))
 
@@ -72,13 +98,13 @@ def roster_matches(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, u
     """All (term, pending roster row) matches, uncapped. Output: term_id, t, roster row columns."""
     st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
     st = st.withColumn("pattern", like_pattern(F.col("t"))).withColumn("_wild", has_wildcard(F.col("t")))
-    pending = roster.where(~F.col("is_registered")).select(
+    pending = lowered(roster.where(~F.col("is_registered")).select(
         F.col("id").alias("roster_id"), "event_id", "uploaded_at", *ROSTER_FIELDS
-    )
-    cond = (st["event_id"] == pending["event_id"]) & (
-        (st["t"] == "") | _any_like(st["pattern"], ROSTER_FIELDS, st["t"])
-    )
-    return st.join(pending, cond, "inner").select("term_id", "t", "roster_id", "uploaded_at")
+    ), ROSTER_FIELDS)
+    pending = pending.withColumnRenamed("event_id", "r_event")
+    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
+    return salted_join(st, pending, "event_id", "r_event", "roster_id", cond).select(
+        "term_id", "t", "roster_id", "uploaded_at")
 
 
 def roster_search(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame,
@@ -103,13 +129,13 @@ def search_miss_report(terms: DataFrame, roster: DataFrame, reg_events: DataFram
     Output: event_id, searches, misses, blank.
     """
     st = scoped_terms(terms, reg_events, users, "roster")
-    pending = roster.where(~F.col("is_registered")).select(F.col("event_id").alias("r_event"), *ROSTER_FIELDS)
+    pending = lowered(roster.where(~F.col("is_registered")).select(
+        F.col("id").alias("roster_id"), F.col("event_id").alias("r_event"), *ROSTER_FIELDS), ROSTER_FIELDS)
     allowed = st.where(F.col("allowed")).withColumn("pattern", like_pattern(F.col("t"))).withColumn(
         "_wild", has_wildcard(F.col("t")))
-    cond = (allowed["event_id"] == pending["r_event"]) & (
-        (allowed["t"] == "") | _any_like(allowed["pattern"], ROSTER_FIELDS, allowed["t"])
-    )
-    hits = allowed.join(pending, cond, "left_semi").select("term_id", F.lit(True).alias("hit"))
+    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
+    hits = salted_join(allowed, pending, "event_id", "r_event", "roster_id", cond, "left_semi").select(
+        "term_id").distinct().select("term_id", F.lit(True).alias("hit"))
     return (
         st.join(hits, "term_id", "left")
         .groupBy("event_id")
@@ -127,7 +153,7 @@ def participant_search(terms: DataFrame, participants: DataFrame, reg_events: Da
     of the event. Output: term_id, participant_id.
     """
     st = scoped_terms(terms, reg_events, users, "participants").where(F.col("allowed"))
-    p = participants.select(F.col("id").alias("participant_id"), F.col("event_id").alias("p_event"),
-                            *PARTICIPANT_FIELDS)
-    cond = (st["event_id"] == p["p_event"]) & ((st["t"] == "") | _any_contains(st["t"], PARTICIPANT_FIELDS))
-    return st.join(p, cond, "inner").select("term_id", "participant_id")
+    p = lowered(participants.select(F.col("id").alias("participant_id"), F.col("event_id").alias("p_event"),
+                                    *PARTICIPANT_FIELDS), PARTICIPANT_FIELDS)
+    cond = (F.col("t") == "") | _any_contains(F.col("t"), PARTICIPANT_FIELDS)
+    return salted_join(st, p, "event_id", "p_event", "participant_id", cond).select("term_id", "participant_id")
