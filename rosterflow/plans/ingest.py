@@ -89,16 +89,20 @@ def roster_export_json(spark: SparkSession, tables_dir: str, store: SnapshotStor
     t = Tables(spark, tables_dir)
     store = store or SnapshotStore.for_session(spark)
     version = version or version_label("roster_export_json", DEFAULT_NOW, tables_dir)
+    if store.is_committed(version):
+        return store.read("export_report", version)
     gated = store.write_table(version, "upload_gate", _gated(t))
     accepted = gated.where(F.col("status") == "accepted")
     normalized = _normalized(t, gated)
     report = accepted.select("file_id", I.mapping_json(accepted).alias("analysis")).join(
         _rows_loaded(normalized), "file_id", "left"
     ).select("file_id", "analysis", F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
-    base = f"{store.root}/roster_export/version={version}"
-    report.write.mode("overwrite").partitionBy("file_id").json(f"{base}/analysis")
-    normalized.select("file_id", F.to_json("raw_data").alias("value")).write.mode("overwrite").partitionBy(
-        "file_id").text(f"{base}/rows")
+    base = f"{store.root}/roster_export/version={version}/attempt={store.attempt(version)}"
+    report = store.write_table(version, "export_report", report)
+    report.write.partitionBy("file_id").json(f"{base}/analysis")
+    normalized.select("file_id", F.to_json("raw_data").alias("value")).write.partitionBy("file_id").text(
+        f"{base}/rows")
+    store.commit(version, ["upload_gate", "export_report"])
     return report
 
 
@@ -115,6 +119,8 @@ def roster_upload_ingest(spark: SparkSession, tables_dir: str, store: SnapshotSt
     t = Tables(spark, tables_dir)
     store = store or SnapshotStore.for_session(spark)
     version = version or version_label("roster_upload_ingest", DEFAULT_NOW, tables_dir)
+    if store.is_committed(version):
+        return store.read("ingest_report", version)
     gated = store.write_table(version, "upload_gate", _gated(t))
     applied = I.applied_files(gated)
     normalized = store.write_table(version, "normalized_rows", _normalized(t, gated))

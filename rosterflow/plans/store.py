@@ -1,17 +1,22 @@
 """Versioned snapshots of tables in the cluster's shared folder.
 
-Jobs that change tables never modify files in place. They write each changed
-table to ``<root>/<table>/version=<v>/`` and then a commit record to
-``<root>/_commits/version=<v>/``. Readers take the newest committed version,
-so they switch over only after every table of a version is complete, and
-several tables change together. A version label is derived from the job and
-its inputs, so a rerun after a stop rewrites the same version with the same
-content. There is one writer per store.
+Jobs that change tables never modify files in place. Each run writes the
+changed tables of a version under a fresh attempt folder,
+``<root>/<table>/version=<v>/attempt=<a>/``, and then a commit record naming
+that attempt, ``<root>/_commits/version=<v>/attempt=<a>/``. Readers take the
+newest committed version, so they switch over only after every table of a
+version is complete, and several tables change together. Nothing is ever
+overwritten or deleted: an interrupted attempt is simply never committed, and
+a version that is already committed is returned as it is, so rerunning a job
+on the same inputs yields the same snapshot. A version label is derived from
+the job and its inputs. There is one writer per store.
 """
 
 from __future__ import annotations
 
 import hashlib
+import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +27,7 @@ from rosterflow.session import shared_dir
 
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
+    T.StructField("attempt", T.StringType()),
     T.StructField("tables", T.ArrayType(T.StringType())),
 ])
 
@@ -32,22 +38,32 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[str, str] = {}
+        self._lock = threading.Lock()
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str = "rosterflow") -> "SnapshotStore":
         """A store under the session's shared checkpoint folder."""
         return cls(spark, f"{shared_dir(spark)}/{name}")
 
-    def table_path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/version={version}"
+    # Writing ------------------------------------------------------------
+    def attempt(self, version: str) -> str:
+        """This run's attempt id for a version (created on first use)."""
+        with self._lock:
+            if version not in self._attempts:
+                self._attempts[version] = uuid.uuid4().hex[:16]
+            return self._attempts[version]
+
+    def attempt_path(self, table: str, version: str, attempt: str) -> str:
+        return f"{self.root}/{table}/version={version}/attempt={attempt}"
 
     def write_table(self, version: str, name: str, df: DataFrame, partition_by=None) -> DataFrame:
         """Writes one table of a version (not yet visible to readers) and reads it back.
 
         Reading back cuts the lineage: later steps start from the written rows.
         """
-        path = self.table_path(name, version)
-        writer = df.write.mode("overwrite")
+        path = self.attempt_path(name, version, self.attempt(version))
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -63,8 +79,9 @@ class SnapshotStore:
 
     def commit(self, version: str, tables) -> None:
         """Makes a version visible: written after all of its tables."""
-        record = self.spark.createDataFrame([(version, sorted(tables))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/version={version}")
+        attempt = self.attempt(version)
+        record = self.spark.createDataFrame([(version, attempt, sorted(tables))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.root}/_commits/version={version}/attempt={attempt}")
 
     def write_version(self, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Writes every table of a version, then commits it. Returns the written tables."""
@@ -72,21 +89,40 @@ class SnapshotStore:
         self.commit(version, list(tables))
         return out
 
+    # Reading ------------------------------------------------------------
     def committed_versions(self) -> DataFrame:
-        """Committed versions with the tables each holds."""
-        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
+        """Committed versions with their attempt and the tables each holds."""
+        return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*")
+
+    def _committed(self) -> dict[str, tuple[str, list[str]]]:
+        try:
+            rows = self.committed_versions().collect()
+        except Exception:  # nothing committed yet
+            return {}
+        out = {}
+        for r in sorted(rows, key=lambda r: r["attempt"]):
+            out.setdefault(r["version"], (r["attempt"], list(r["tables"])))
+        return out
+
+    def is_committed(self, version: str) -> bool:
+        return version in self._committed()
+
+    def versions(self) -> list[str]:
+        """Committed version labels, oldest first."""
+        return sorted(self._committed())
 
     def read(self, table: str, version: str) -> DataFrame:
-        """One table of a committed version."""
-        return self.spark.read.parquet(self.table_path(table, version))
+        """One table of a version: the committed attempt, else this run's own attempt."""
+        committed = self._committed().get(version)
+        attempt = committed[0] if committed else self._attempts.get(version)
+        if attempt is None:
+            raise FileNotFoundError(f"{table} has no version {version}")
+        return self.spark.read.parquet(self.attempt_path(table, version, attempt))
 
     def latest_version(self, table: str) -> str | None:
         """Newest committed version holding ``table``."""
-        row = (
-            self.committed_versions().where(F.array_contains("tables", table))
-            .agg(F.max("version").alias("v")).first()
-        )
-        return row["v"] if row else None
+        holding = [v for v, (_, tables) in self._committed().items() if table in tables]
+        return max(holding) if holding else None
 
 
 def version_label(job: str, now, *inputs: str) -> str:
