@@ -40,6 +40,7 @@ class SnapshotStore:
         self.root = root.rstrip("/")
         self._attempts: dict[str, str] = {}
         self._lock = threading.Lock()
+        self._known: dict[str, tuple[str, list[str]]] | None = None
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str = "rosterflow") -> "SnapshotStore":
@@ -82,6 +83,8 @@ class SnapshotStore:
         attempt = self.attempt(version)
         record = self.spark.createDataFrame([(version, attempt, sorted(tables))], _COMMIT_SCHEMA)
         record.coalesce(1).write.json(f"{self.root}/_commits/version={version}/attempt={attempt}")
+        known = self._committed()
+        known.setdefault(version, (attempt, sorted(tables)))
 
     def write_version(self, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Writes every table of a version, then commits it. Returns the written tables."""
@@ -95,13 +98,18 @@ class SnapshotStore:
         return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*/*")
 
     def _committed(self) -> dict[str, tuple[str, list[str]]]:
+        """Committed versions: read from the commit records once, then kept current by
+        this store's own commits (there is one writer per store)."""
+        if self._known is not None:
+            return self._known
         try:
             rows = self.committed_versions().collect()
         except Exception:  # nothing committed yet
-            return {}
+            rows = []
         out = {}
         for r in sorted(rows, key=lambda r: r["attempt"]):
             out.setdefault(r["version"], (r["attempt"], list(r["tables"])))
+        self._known = out
         return out
 
     def is_committed(self, version: str) -> bool:
