@@ -186,6 +186,20 @@ def read_sheet_rows(files: DataFrame) -> DataFrame:
     return files.select("file_id", "path", "content").mapInPandas(_parse, ROW_SCHEMA)
 
 
+def _with_extension(files: DataFrame, ext: str) -> DataFrame:
+    return files.where(file_extension(F.col("path")) == ext)
+
+
+def roster_read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Header-keyed rows of every CSV guest list under ``folder``, each file with its own header."""
+    return read_sheet_rows(_with_extension(list_files(spark, folder), "csv"))
+
+
+def roster_read_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    """Header-keyed rows of the first sheet of every XLSX workbook under ``folder``."""
+    return read_sheet_rows(_with_extension(list_files(spark, folder), "xlsx"))
+
+
 def roster_file_gate(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Status of every file of a manifest (file_id, path, length) before column inference.
 

@@ -6,7 +6,9 @@ import os
 import zipfile
 
 from rosterflow.operators.ingest import column_mapping
-from rosterflow.sources.files import list_files, read_sheet_rows, roster_file_gate, unique_headers
+from rosterflow.sources.files import (
+    list_files, read_sheet_rows, roster_file_gate, roster_read_csv, roster_read_xlsx, unique_headers,
+)
 
 
 def write_csv(path, rows, bom=False):
@@ -144,3 +146,15 @@ def test_files_round_trip(spark, scratch):
     assert by_name["numbers.xlsx"]["email"] == "c1"
     assert by_name["awkward.CSV"]["full_name"] == "\ufeffName"
     assert by_name["awkward.CSV"]["identifier_type"] == "email"
+
+
+def test_readers_by_format(spark, scratch):
+    d = os.path.join(scratch, "mixed")
+    os.makedirs(d)
+    write_csv(os.path.join(d, "a.csv"), SPANISH)
+    write_xlsx(os.path.join(d, "b.xlsx"), [SPANISH])
+    assert roster_read_csv(spark, d).count() == 2
+    assert roster_read_xlsx(spark, d).count() == 2
+    ids_csv = {r["file_id"] for r in roster_read_csv(spark, d).collect()}
+    ids_xlsx = {r["file_id"] for r in roster_read_xlsx(spark, d).collect()}
+    assert len(ids_csv) == 1 and len(ids_xlsx) == 1 and ids_csv != ids_xlsx
