@@ -81,7 +81,9 @@ class SnapshotStore:
     def commit(self, version: str, tables) -> None:
         """Makes a version visible: written after all of its tables."""
         attempt = self.attempt(version)
-        record = self.spark.createDataFrame([(version, attempt, sorted(tables))], _COMMIT_SCHEMA)
+        record = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(attempt).alias("attempt"),
+            F.array(*[F.lit(t) for t in sorted(tables)]).alias("tables"))
         record.coalesce(1).write.json(f"{self.root}/_commits/version={version}/attempt={attempt}")
         known = self._committed()
         known.setdefault(version, (attempt, sorted(tables)))
