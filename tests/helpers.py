@@ -26,7 +26,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def run_sql(tables_dir: str, sql: str) -> pd.DataFrame:
-    return duck(tables_dir).execute(sql).fetchdf()
+    return duck(tables_dir).sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
