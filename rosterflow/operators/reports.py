@@ -219,3 +219,25 @@ def approx_unique_attendees(participants: DataFrame, reg_events: DataFrame,
     return est.join(exact, "organization_id", "left").select(
         "organization_id", F.coalesce("exact", "est").cast("double").alias("approx_attendees")
     )
+
+
+def roster_quality_report(roster: DataFrame) -> DataFrame:
+    """Per event with a roster, how many rows the desk will struggle with.
+
+    rows; unknown_identifier (identifier 'Unknown'); missing_name (blank full
+    name); bad_email (a non-blank email that, trimmed, is not well formed by
+    the walk-in rule); dni_not_digits (a non-blank identity number that,
+    trimmed, holds anything but ASCII digits). Blank means null or ''.
+    """
+    from rosterflow.functions.text import is_blank
+    from rosterflow.operators.changes import EMAIL_SHAPE
+
+    email = unicode_trim(F.col("email"))
+    dni = unicode_trim(F.col("dni"))
+    return roster.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("identifier_value") == "Unknown").alias("unknown_identifier"),
+        F.count_if(is_blank("full_name")).alias("missing_name"),
+        F.count_if(~is_blank("email") & ~email.rlike(EMAIL_SHAPE)).alias("bad_email"),
+        F.count_if(~is_blank("dni") & ~dni.rlike(r"^[0-9]+$")).alias("dni_not_digits"),
+    )

@@ -76,3 +76,8 @@ def approx_unique_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct attendees per tenant."""
     t = Tables(spark, tables_dir)
     return R.approx_unique_attendees(t.participants, t.reg_events)
+
+
+def roster_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event, roster rows with unknown identifiers, missing names, bad emails or bad DNIs."""
+    return R.roster_quality_report(Tables(spark, tables_dir).roster)
