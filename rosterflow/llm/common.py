@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.session import shared_dir
@@ -60,3 +62,23 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], size: str | None = No
         before = F.col("_size_before") + F.coalesce(F.sum(size).over(running), F.lit(0))
         columns += [before.alias("size_before"), "size_total"]
     return numbered.select(*columns)
+
+
+def in_task(spark: SparkSession, function: Callable, *args):
+    """Runs ``function`` on small arguments in one Spark task and returns its result.
+
+    Models are fitted this way: tasks limit numpy to their own cores, and numpy's
+    threads can hang in the process that started Spark.
+    """
+
+    def run(batches):
+        for _ in batches:
+            yield pd.DataFrame({"result": [pickle.dumps(function(*args))]})
+
+    return pickle.loads(spark.range(1, numPartitions=1).mapInPandas(run, "result binary").first()["result"])
+
+
+def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, chosen by the hash of ``key``; all of them if there are fewer."""
+    share = rows / max(df.count(), 1)
+    return df if share >= 1 else df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))

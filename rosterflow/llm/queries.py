@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import sharding, winnowing
+from rosterflow.llm import language, packing, sharding, simhash, winnowing
 from rosterflow.llm.common import number_rows
 from rosterflow.sources.tables import table_path
 
@@ -63,3 +65,32 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         winnowing.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         winnowing.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"),
     )
+
+
+def tokenizer_file() -> str:
+    """The vocabulary that packing uses, in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packs the token ids of all documents into sequences of at most 2048 with little padding."""
+    pieces = packing.token_pieces(documents(spark, tables_dir), tokenizer_file(), keep_ids=False)
+    return packing.pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def held_out(parts: int, part: int):
+    """Whether a document is kept for testing: by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near copies (at most 3 of 64 bits apart, over 3-word shingles)."""
+    found = simhash.near_duplicates(documents(spark, tables_dir), gram=3, radius=3)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the two thirds of them that aren't held out."""
+    docs = documents(spark, tables_dir)
+    net = language.fit(docs.where(~held_out(3, 1)))
+    return language.identify(docs, net).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
