@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import language, packing, sharding, simhash, winnowing
+from rosterflow.llm import decontamination, language, packing, personal, sharding, simhash, toxicity, winnowing
 from rosterflow.llm.common import number_rows
 from rosterflow.sources.tables import table_path
 
@@ -94,3 +94,26 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     net = language.fit(docs.where(~held_out(3, 1)))
     return language.identify(docs, net).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains, so that it can be kept out of training."""
+    return decontamination.find_items(documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in every document, by fixed patterns and by a learned field."""
+    docs = documents(spark, tables_dir)
+    found = docs.select("doc_id", personal.find_spans(F.col("text"), personal.fit(docs)).alias("spans"))
+    base = F.filter("spans", lambda s: s["base"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labels of the four fifths that aren't held out."""
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~held_out(5, 0))
+    scored = toxicity.score(docs, toxicity.fit(docs, labels))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

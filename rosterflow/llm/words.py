@@ -44,8 +44,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def split_words(texts: pa.StringArray) -> Iterator[Words]:
-    """Words of all texts (separated by ASCII white space) in blocks; no row is in two blocks unless it fills one alone."""
+def split_words(texts: pa.StringArray, apart: np.ndarray = SPACE) -> Iterator[Words]:
+    """Words of all texts (separated by the bytes marked in ``apart``, at first ASCII white space) in blocks; no row is in two blocks unless it fills one alone."""
     if not len(texts):
         return
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -59,9 +59,9 @@ def split_words(texts: pa.StringArray) -> Iterator[Words]:
             cut = high
             if high - low > 2 * BLOCK:  # one long text
                 cut = low + BLOCK
-                while cut < high and not SPACE[data[cut]]:
+                while cut < high and not apart[data[cut]]:
                     cut += 1
-            parts.append(_hashed(data[low:cut], low, offsets[first : last + 1]))
+            parts.append(_hashed(data[low:cut], low, offsets[first : last + 1], apart))
             low = cut
         if parts:
             row, start, end, hashes = (np.concatenate(x) for x in zip(*parts))
@@ -69,8 +69,8 @@ def split_words(texts: pa.StringArray) -> Iterator[Words]:
         first = last
 
 
-def _hashed(data: np.ndarray, at: int, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    inside = np.concatenate([[False], ~SPACE[data], [False]])
+def _hashed(data: np.ndarray, at: int, offsets: np.ndarray, apart: np.ndarray) -> tuple[np.ndarray, ...]:
+    inside = np.concatenate([[False], ~apart[data], [False]])
     borders = offsets[(offsets > at) & (offsets < at + len(data))] - at
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
