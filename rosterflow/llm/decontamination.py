@@ -7,9 +7,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from rosterflow.llm.words import HashSet, shingles, split_words
 
@@ -95,23 +94,21 @@ def search(texts: pa.StringArray, by_length: dict[int, Items], known: dict[int,
             yield row, item, start, length, s
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id``, ``item_id``, ``first_word``, ``words`` and ``similarity`` of every benchmark item found in a document.
-
-    A window of a document with as many words as the item is a match if their
-    five-word shingles, weighted by their counts, are at least 0.8 similar; the
-    best window of each pair is returned, the first of equal ones. An item of fewer than five words is
-    one shingle; items and documents without words, null texts among them, match
-    nothing. Repeated rows of ``docs`` are repeated; repeated items count once.
-    The benchmark is searched for in blocks of items, each in one pass over the documents.
+def item_matches(text: Column, benchmark: DataFrame) -> Column:
+    """Benchmark items in a text: an array of ``item_id``, ``first_word``, ``words`` and ``similarity``.
+
+    A window of the text with as many words as the item is a match if their
+    five-word shingles, weighted by their counts, are at least 0.8 similar. Each
+    item counts once, by its best window, the first of equal ones. An item of fewer than five
+    words is one shingle. Items and texts without words, null ones among them,
+    match nothing. ``benchmark`` has ``item_id`` (a whole number) and ``text``; it is
+    searched for in blocks of items, so a large one costs a longer search, not more memory.
     """
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    blocks = -(-items.count() // ITEMS) or 1
-    fields = [StructField("item_id", LongType()), StructField("first_word", LongType()), StructField("words", LongType()), StructField("similarity", DoubleType())]
-    schema = StructType([docs.schema["doc_id"], *fields])
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+    blocks = max(-(-items.count() // ITEMS), 1)
+    kind = "array<struct<item_id:long,first_word:long,words:long,similarity:double>>"
+
+    def block_matches(rows: list) -> Column:
         grouped: dict[int, list] = {}
         for r in rows:
             for w in split_words(pa.array([r.text])):
@@ -119,13 +116,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         by_length = {n: Items([g for _, g in x], [i for i, _ in x]) for n, x in grouped.items()}
         known = {g: HashSet(np.concatenate([h for n, x in grouped.items() if min(n, GRAM) == g for _, h in x])) for g in {min(n, GRAM) for n in grouped}}
 
-        def match(batches: Iterator[pa.RecordBatch], by_length=by_length, known=known) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                hits = list(search(b["text"], by_length, known))
-                row, *values = zip(*hits) if hits else [[]] * 5
-                columns = [b["doc_id"].take(pa.array(row, pa.int64())), *(pa.array(v, t) for v, t in zip(values, [pa.int64()] * 3 + [pa.float64()]))]
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        @F.arrow_udf(kind)
+        def match(texts: pa.Array) -> pa.Array:
+            found = sorted(search(texts, by_length, known))
+            row = np.array([f[0] for f in found], np.int64)
+            values = [np.array([f[k] for f in found], np.float64 if k == 4 else np.int64) for k in range(1, 5)]
+            ends = np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(v) for v in values], ["item_id", "first_word", "words", "similarity"]))
+
+        return match(text)
 
-        part = docs.select("doc_id", "text").mapInArrow(match, schema)
-        found = part if found is None else found.union(part)
-    return found
+    return F.concat(*[block_matches(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).collect()) for b in range(blocks)])
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id`` and the match of every benchmark item found in a document; repeated rows of ``docs`` are repeated."""
+    return docs.select("doc_id", F.explode(item_matches(F.col("text"), benchmark)).alias("match")).select("doc_id", "match.*")

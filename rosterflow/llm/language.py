@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rosterflow.llm.common import in_task, sample_rows
 
@@ -110,29 +109,30 @@ def fit(labelled: DataFrame, rows: int = 4000) -> ByteNetwork:
     return in_task(labelled.sparkSession, train, [r.text for r in sample], [r.lang for r in sample])
 
 
-def identify(docs: DataFrame, net: ByteNetwork) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every row of ``docs``.
+def predict(text: Column, net: ByteNetwork) -> Column:
+    """The language of a text and its score (0 to 1), as a struct of ``lang`` and ``score``.
 
     Whole texts are read in windows of fixed length; the windows' chances are
-    averaged by their bytes. A text that is null or has no letter gets ``und``
-    and 0. Repeated rows stay repeated; other columns are ignored.
+    averaged by their bytes. A text that is null or has no letter gets ``und`` and 0.
     """
-    schema = StructType([docs.schema["doc_id"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                texts = [t if t and any(map(str.isalpha, t)) else None for t in batch["text"].to_pylist()]
-                parts = [windows_of((t or "").encode("utf-8", "replace")) for t in texts]
-                windows = np.concatenate(parts)
-                top = np.concatenate([net.top(windows[i : i + 128]) for i in range(0, len(windows), 128)])
-                size = np.maximum((windows != 0).sum(axis=1), 1)
-                starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]])
-                total = np.add.reduceat(net.chances(top) * size[:, None], starts) / np.add.reduceat(size, starts)[:, None]
-                best = total.argmax(axis=1)
-                found = ["und" if t is None else net.languages[k] for t, k in zip(texts, best)]
-                score = [0.0 if t is None else min(float(c), 1.0) for t, c in zip(texts, total.max(axis=1))]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.string()), pa.array(score, pa.float64())], names=schema.names)
-
-    return docs.select("doc_id", "text").mapInArrow(predict, schema)
+
+    def some(part: list[str | None]) -> tuple[list[str], list[float]]:
+        texts = [t if t and any(map(str.isalpha, t)) else None for t in part]
+        parts = [windows_of((t or "").encode("utf-8", "replace")) for t in texts]
+        windows = np.concatenate(parts)
+        top = np.concatenate([net.top(windows[i : i + 128]) for i in range(0, len(windows), 128)])
+        size = np.maximum((windows != 0).sum(axis=1), 1)
+        starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]])
+        mean = np.add.reduceat(net.chances(top) * size[:, None], starts) / np.add.reduceat(size, starts)[:, None]
+        return (
+            ["und" if t is None else net.languages[k] for t, k in zip(texts, mean.argmax(axis=1))],
+            [0.0 if t is None else min(float(c), 1.0) for t, c in zip(texts, mean.max(axis=1))],
+        )
+
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def network(texts: pa.Array) -> pa.Array:
+        found = [some(texts[i : i + 500].to_pylist()) for i in range(0, len(texts), 500)]
+        lang, score = ([x for f in found for x in f[k]] for k in (0, 1))
+        return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
+
+    return network(text)

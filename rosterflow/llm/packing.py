@@ -145,7 +145,8 @@ def patterns(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple[int
         column = np.zeros(len(sizes))
         column[open_] = best_pattern(sizes[open_].astype(float), sizes[open_], room - sizes[open_[-1]])[1]
         column[open_[-1]] += 1
-        out = open_[int((rest[open_] / np.maximum(column[open_], 1e-9)).argmin())]
+        used = open_[column[open_] > 0]
+        out = used[int((rest[used] / column[used]).argmin())]
         rest -= column * (rest[out] / column[out])
         basis[:, out] = column
         open_ = open_[open_ != out]

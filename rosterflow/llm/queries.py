@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import decontamination, language, packing, personal, sharding, simhash, toxicity, winnowing
+from rosterflow.llm import decontamination, language, licenses, packing, personal, quality, sharding, simhash, toxicity, winnowing
 from rosterflow.llm.common import number_rows
 from rosterflow.sources.tables import table_path
 
@@ -93,7 +93,8 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the two thirds of them that aren't held out."""
     docs = documents(spark, tables_dir)
     net = language.fit(docs.where(~held_out(3, 1)))
-    return language.identify(docs, net).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", language.predict(F.col("text"), net).alias("found"))
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +118,16 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~held_out(5, 0))
     scored = toxicity.score(docs, toxicity.fit(docs, labels))
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in a document, with the matched share of its words and where it stands."""
+    found = documents(spark, tables_dir).select("doc_id", F.explode(licenses.find_licenses(F.col("text"))).alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document from its text and its metadata, learned from the labelled ones and their neighbours."""
+    docs = documents(spark, tables_dir)
+    model = quality.fit(docs, spark.read.parquet(table_path(tables_dir, "labels")))
+    return quality.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

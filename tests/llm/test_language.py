@@ -14,6 +14,6 @@ def test_held_out_accuracy(spark, sf01):
 def test_texts_without_letters(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, None, "de"), (4, "12 34", "en"), (5, "", None), (5, "", None)], "doc_id long, text string, lang string")
     net = language.fit(docs, rows=10)
-    got = sorted((r.doc_id, r.lang_pred) for r in language.identify(docs, net).collect())
+    got = sorted(tuple(r) for r in docs.select("doc_id", language.predict(docs.text, net)["lang"]).collect())
     assert got == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (5, "und")]
-    assert language.identify(docs.limit(0), net).count() == 0
+    assert docs.limit(0).select(language.predict(docs.text, net)).count() == 0
