@@ -111,10 +111,12 @@ def dataset_health_report(tables: dict[str, DataFrame]) -> DataFrame:
         (("participants", "participant_type"), schemas.PARTICIPANT_TYPES, "participant_type_domain"),
         (("roster", "identifier_type"), schemas.IDENTIFIER_TYPES, "identifier_type_domain"),
     ):
-        bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*domain))
+        # A missing column fails its check.
+        bad = F.count_if(F.col(col).isNotNull() & ~F.col(col).isin(*domain)) if col in tables[table].columns else F.lit(1)
         rows.append(tables[table].agg(bad.alias("n")).select(
             F.lit(name).alias("check_name"), F.when(F.col("n") == 0, "ok").otherwise("fail").alias("status")))
-    has_default = F.count_if(F.col("name") == schemas.DEFAULT_ORGANIZATION_NAME)
+    named = "name" in tables["organizations"].columns
+    has_default = F.count_if(F.col("name") == schemas.DEFAULT_ORGANIZATION_NAME) if named else F.lit(0)
     rows.append(tables["organizations"].agg(has_default.alias("n")).select(
         F.lit("default_organization").alias("check_name"),
         F.when(F.col("n") > 0, "ok").otherwise("fail").alias("status")))

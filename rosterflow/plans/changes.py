@@ -23,7 +23,7 @@ from rosterflow.sources.tables import Tables
 
 def _store_version(spark, store, version, job, now, tables_dir):
     store = store or SnapshotStore.for_session(spark)
-    return store, version or version_label(job, now, tables_dir)
+    return store, version or version_label(job, now, spark, tables_dir)
 
 
 def _done(store: SnapshotStore, version: str, table: str):
@@ -101,20 +101,21 @@ def cascade_delete(spark: SparkSession, tables_dir: str, store: SnapshotStore |
         return done
     ev, parts, roster = C.cascade_delete(t.reg_events, t.participants, t.roster)
     ev = store.write_table(version, "reg_events", ev)
-    parts = store.write_table(version, "participants", parts)
-    roster = store.write_table(version, "roster", roster)
+    parts = store.write_table(version, "participants", parts.select(t.participants.columns))
+    cleared = roster.agg(F.count_if("link_cleared").alias("links_cleared"))
+    roster = store.write_table(version, "roster", roster.select(t.roster.columns))
 
     def line(name, before, after, cleared=None):
         b = before.agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after.agg(F.count(F.lit(1)).alias("rows_after"),
-                      (F.count_if("link_cleared") if cleared else F.lit(0)).cast("long").alias("links_cleared"))
-        return b.join(a, how="inner").select(
+        a = after.agg(F.count(F.lit(1)).alias("rows_after"))
+        c = spark.range(1).select(F.lit(0).cast("long").alias("links_cleared")) if cleared is None else cleared
+        return b.join(a, how="inner").join(c, how="inner").select(
             F.lit(name).alias("table_name"), "rows_before",
             (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after", "links_cleared")
 
     report = (line("reg_events", t.reg_events, ev)
               .unionByName(line("participants", t.participants, parts))
-              .unionByName(line("roster", t.roster, roster, cleared=True)))
+              .unionByName(line("roster", t.roster, roster, cleared)))
     report = store.write_table(version, "cascade_report", report.coalesce(1))
     store.commit(version, ["reg_events", "participants", "roster", "cascade_report"])
     return report

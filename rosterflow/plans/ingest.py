@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rosterflow.operators import ingest as I
 from rosterflow.plans.params import DEFAULT_NOW, SAMPLE_ROWS
 from rosterflow.plans.store import SnapshotStore, version_label
-from rosterflow.sources.tables import Tables
+from rosterflow.sources.files import parse_files
+from rosterflow.sources.tables import Tables, table_path
 
 
 def _gated(t: Tables) -> DataFrame:
@@ -46,11 +47,17 @@ def roster_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _normalized(t, _gated(t))
 
 
-def roster_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The next roster: each event with an accepted upload gets its newest accepted file."""
+def roster_replace(spark: SparkSession, tables_dir: str, store: SnapshotStore | None = None,
+                   version: str | None = None) -> DataFrame:
+    """The next roster, written as a new version: each event with an accepted upload gets its newest accepted file."""
     t = Tables(spark, tables_dir)
+    store = store or SnapshotStore.for_session(spark)
+    version = version or version_label("roster_replace", DEFAULT_NOW, spark, tables_dir)
+    if store.is_committed(version):
+        return store.read("roster", version)
     gated = _gated(t)
-    return I.roster_replace(t.roster, _normalized(t, gated), I.applied_files(gated))
+    roster = I.roster_replace(t.roster, _normalized(t, gated), I.applied_files(gated))
+    return store.write_version(version, {"roster": roster})["roster"]
 
 
 def reupload_reset_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +95,7 @@ def roster_export_json(spark: SparkSession, tables_dir: str, store: SnapshotStor
     """
     t = Tables(spark, tables_dir)
     store = store or SnapshotStore.for_session(spark)
-    version = version or version_label("roster_export_json", DEFAULT_NOW, tables_dir)
+    version = version or version_label("roster_export_json", DEFAULT_NOW, spark, tables_dir)
     if store.is_committed(version):
         return store.read("export_report", version)
     gated = store.write_table(version, "upload_gate", _gated(t))
@@ -118,7 +125,7 @@ def roster_upload_ingest(spark: SparkSession, tables_dir: str, store: SnapshotSt
     """
     t = Tables(spark, tables_dir)
     store = store or SnapshotStore.for_session(spark)
-    version = version or version_label("roster_upload_ingest", DEFAULT_NOW, tables_dir)
+    version = version or version_label("roster_upload_ingest", DEFAULT_NOW, spark, tables_dir)
     if store.is_committed(version):
         return store.read("ingest_report", version)
     gated = store.write_table(version, "upload_gate", _gated(t))
@@ -146,3 +153,12 @@ def roster_upload_ingest(spark: SparkSession, tables_dir: str, store: SnapshotSt
     report = written["ingest_report"]
     store.commit(version, ["upload_gate", "normalized_rows", "roster", "ingest_report", "ingest_quarantine"])
     return report
+
+
+def guest_list_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data rows of every uploaded CSV and XLSX guest list, read from its bytes and keyed by its own header.
+
+    ``sources.files.parse_files`` also tells why a file gave no rows.
+    """
+    files = spark.read.parquet(table_path(tables_dir, "guest_list_files"))
+    return parse_files(files).where("reason is null").select("file_id", "row_no", "header", "cells")

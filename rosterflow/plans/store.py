@@ -19,6 +19,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,8 +107,10 @@ class SnapshotStore:
             return self._known
         try:
             rows = self.committed_versions().collect()
-        except Exception:  # nothing committed yet
-            rows = []
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = []  # nothing committed yet
         out = {}
         for r in sorted(rows, key=lambda r: r["attempt"]):
             out.setdefault(r["version"], (r["attempt"], list(r["tables"])))
@@ -135,11 +138,20 @@ class SnapshotStore:
         return max(holding) if holding else None
 
 
-def version_label(job: str, now, *inputs: str) -> str:
+def input_state(spark: SparkSession, tables_dir: str) -> str:
+    """A digest of the names, sizes and times of all files below a folder; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+    state = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)")))
+    return ",".join(map(str, state.first()))
+
+
+def version_label(job: str, now, spark: SparkSession, tables_dir: str) -> str:
     """Version label of a job run: its clock, name and a digest of its inputs.
 
-    Labels sort by time; the same job on the same inputs gets the same label.
+    Labels sort by time. The same job gets the same label until a file of its
+    folder of tables is added, removed or replaced.
     """
+    inputs = (tables_dir, input_state(spark, tables_dir))
     stamp = now.strftime("%Y%m%dT%H%M%S%fZ") if hasattr(now, "strftime") else str(now)
     digest = hashlib.sha1("\x1f".join(inputs).encode("utf-8")).hexdigest()[:10]
     return f"{stamp}-{job}-{digest}"

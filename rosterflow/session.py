@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings recommended for running the jobs: adaptive execution re-plans joins
 # from measured sizes and splits skewed partitions.
@@ -33,12 +34,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream checkpoints.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). On a
-    cluster it must be set to shared storage. Only a local-mode session without
+    It is the folder in ``spark.checkpoint.dir``, the same for every
+    application, so that one finds what another has written. On a cluster it
+    must be set to shared storage. Only a local-mode session without
     one gets a fresh folder of its own, set as its checkpoint folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
@@ -46,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="rosterflow-")
     sc.setCheckpointDir(path)
     return (sc.getCheckpointDir() or path).rstrip("/")
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as a table in the shared folder and reads it back.
+
+    Steps that read it more than once see the same rows, whatever happens to
+    caches or executors. Each call writes a new folder.
+    """
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,16 +7,20 @@ header: each file is parsed on its own, inside ``mapInPandas`` over a
 sheet with a streaming XML parser, so a large sheet is never held whole in
 memory; rows are emitted in chunks.
 
-Output rows have the ``sheet_rows`` layout: file_id, row_no (1-based data row;
-blank rows leave gaps), header, cells (empty cells omitted).
+Output rows have the ``sheet_rows`` layout: file_id, row_no (data rows with a
+non-empty cell, from 1), header, cells (empty cells omitted).
 """
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import re
+import sys
 import zipfile
+import zlib
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -24,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import row_id
+from rosterflow.session import write_once
 from rosterflow.operators.ingest import ACCEPTED_EXTENSIONS, UNSUPPORTED_EXTENSIONS, file_extension
 
 ROW_SCHEMA = "file_id string, row_no long, header array<string>, cells map<string,string>"
@@ -39,40 +44,53 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_headers(raw) -> list[str]:
-    """Header names with repeats suffixed _1, _2, ...; a missing name becomes __EMPTY."""
-    out, seen = [], {}
+    """Header names; a repeated one takes the first free suffix _1, _2, ..., a missing one becomes __EMPTY."""
+    out: list[str] = []
     for h in raw:
-        name = "__EMPTY" if h is None or h == "" else str(h)
-        if name in seen:
-            seen[name] += 1
-            name = f"{name}_{seen[name]}"
-            while name in seen:
-                name = f"{name}_1"
-        seen.setdefault(name, 0)
+        name = base = "__EMPTY" if h is None or h == "" else str(h)
+        n = 0
+        while name in out:
+            n += 1
+            name = f"{base}_{n}"
         out.append(name)
     return out
 
 
-def _rows(header, records, file_id):
-    """(file_id, row_no, header, cells) of non-blank records; empty cells omitted."""
-    for row_no, values in records:
-        cells = {h: v for h, v in zip(header, values) if v is not None and v != ""}
-        if cells:
-            yield file_id, row_no, header, cells
-
-
-def parse_csv(content: bytes, file_id: str):
-    """Data rows of one CSV file (UTF-8; a byte-order mark stays on the first header)."""
-    text = content.decode("utf-8", errors="replace")
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = None
-    for i, values in enumerate(reader):
-        if header is None:
-            if not any(v != "" for v in values):
-                continue
-            header = unique_headers(values)
-            continue
-        yield from _rows(header, [(i, values)], file_id)
+def decode_csv(content: bytes) -> str:
+    """Text of a CSV file: by its byte-order mark, else UTF-8 if wholly valid, else Windows-1252."""
+    if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return content.decode("utf-16")
+    if content.startswith(codecs.BOM_UTF8):
+        return content.decode("utf-8-sig")
+    try:
+        return content.decode("utf-8")
+    except UnicodeDecodeError:
+        return content.decode("cp1252", errors="replace")
+
+
+def separator(text: str) -> str:
+    """The most frequent of comma, semicolon and tab outside quotes in the first line with other text."""
+    counts, other, quoted = {",": 0, ";": 0, "\t": 0}, False, False
+    for c in text:
+        if c == '"':
+            quoted = not quoted
+        elif quoted or c not in ",;\t\r\n":
+            other = True
+        elif c in counts:
+            counts[c] += 1
+        elif other:
+            break
+        else:
+            counts = dict.fromkeys(counts, 0)
+    return max(counts, key=counts.get)
+
+
+def csv_records(content: bytes):
+    """Every record of a CSV file as texts by column number."""
+    csv.field_size_limit(sys.maxsize)
+    text = decode_csv(content)
+    for values in csv.reader(io.StringIO(text, newline=""), delimiter=separator(text)):
+        yield {i: v for i, v in enumerate(values) if v != ""}
 
 
 def _col_index(ref: str) -> int:
@@ -84,14 +102,12 @@ def _col_index(ref: str) -> int:
 
 
 def _number_text(v: str) -> str:
-    """Cell numbers as a spreadsheet shows them: whole numbers without a decimal part."""
+    """A number cell as text: whole numbers as plain digits."""
     try:
-        f = float(v)
-    except ValueError:
+        number = Decimal(v)
+        return f"{number.to_integral_value():f}" if number == number.to_integral_value() else v
+    except InvalidOperation:
         return v
-    if f.is_integer() and abs(f) < 1e15:
-        return str(int(f))
-    return repr(f)
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -118,72 +134,111 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def parse_xlsx(content: bytes, file_id: str):
-    """Data rows of the first sheet of a workbook."""
+def xlsx_records(content: bytes):
+    """Every row of the first sheet of a workbook as texts by column number."""
     z = zipfile.ZipFile(io.BytesIO(content))
     strings = _shared_strings(z)
-    header = None
     with z.open(_first_sheet_path(z)) as f:
         for _, el in ET.iterparse(f):
             if not el.tag.endswith("}row"):
                 continue
-            row_index = int(el.get("r")) - 1
-            values = {}
+            values, at = {}, -1
             for c in el:
                 if not c.tag.endswith("}c"):
                     continue
+                at = _col_index(c.get("r")) if c.get("r") else at + 1
                 kind = c.get("t")
                 if kind == "inlineStr":
                     v = "".join(t.text or "" for t in c.iter() if t.tag.endswith("}t"))
                 else:
                     ve = c.find("m:v", _NS)
-                    if ve is None or ve.text is None:
-                        continue
-                    v = ve.text
-                    if kind == "s":
+                    v = "" if ve is None else ve.text or ""
+                    if v and kind == "s":
                         v = strings[int(v)]
-                    elif kind in (None, "n"):
+                    elif v and kind in (None, "n"):
                         v = _number_text(v)
-                    elif kind == "b":
+                    elif v and kind == "b":
                         v = "TRUE" if v == "1" else "FALSE"
-                values[_col_index(c.get("r"))] = v
+                if v:
+                    values[at] = v
             el.clear()
-            if header is None:
-                if not values:
-                    continue
-                width = max(values) + 1
-                header = unique_headers([values.get(i) for i in range(width)])
-                header_row = row_index
-                continue
-            ordered = [values.get(i) for i in range(len(header))]
-            yield from _rows(header, [(row_index - header_row, ordered)], file_id)
+            yield values
+
+
+def check_workbook(content: bytes) -> None:
+    """Raises an error if any part of a workbook is damaged, also one that isn't read."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    for name in z.namelist():
+        with z.open(name) as f:
+            if name.endswith((".xml", ".rels")):
+                for _, el in ET.iterparse(f):
+                    el.clear()
+            else:
+                while f.read(1 << 20):
+                    pass
+
+
+def parse_file(path: str, content: bytes | None):
+    """(row_no, header, cells) of each data row with a non-empty cell, numbered from 1.
+
+    The file is read twice: first whole, to find damage and the columns in use, so a damaged file gives no row.
+    """
+    if not content:
+        raise ValueError("missing content")
+    workbook = path.lower().endswith(".xlsx")
+    if workbook:
+        check_workbook(content)
+    read = xlsx_records if workbook else csv_records
+    records = read(content)
+    names = next((r for r in records if r), {})
+    columns = set(names)
+    for r in records:
+        columns.update(r)
+    order = sorted(columns)
+    header = unique_headers([names.get(c) for c in order])
+    by_column = dict(zip(order, header))
+    rows = (r for r in read(content) if r)
+    next(rows, None)
+    for row_no, r in enumerate(rows, 1):
+        yield row_no, header, {by_column[c]: v for c, v in r.items()}
+
+
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ET.ParseError, csv.Error, UnicodeError, EOFError, OSError, LookupError, ValueError, TypeError, AttributeError, NotImplementedError, RuntimeError)
 
 
 def _parse(pdf_iter):
+    columns = ["file_id", "row_no", "header", "cells", "reason"]
     for pdf in pdf_iter:
         for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            ext = path.rsplit("/", 1)[-1].rsplit(".", 1)[-1].lower() if "." in path.rsplit("/", 1)[-1] else ""
-            if content is None or len(content) == 0:
-                continue
-            parser = parse_csv if ext == "csv" else parse_xlsx if ext == "xlsx" else None
-            if parser is None:
-                continue
-            buf = []
+            buf, seen = [], False
             try:
-                for rec in parser(bytes(content), file_id):
-                    buf.append(rec)
+                for row in parse_file(path, content and bytes(content)):
+                    seen = True
+                    buf.append((file_id, *row, None))
                     if len(buf) >= CHUNK:
-                        yield pd.DataFrame(buf, columns=["file_id", "row_no", "header", "cells"])
+                        yield pd.DataFrame(buf, columns=columns)
                         buf = []
-            except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError):
-                buf = []
+                if not seen:
+                    buf.append((file_id, None, None, None, "no data rows"))
+            except _DAMAGE as e:
+                buf = [(file_id, None, None, None, str(e) if content is None or not len(content) else f"damaged: {e}")]
             if buf:
-                yield pd.DataFrame(buf, columns=["file_id", "row_no", "header", "cells"])
+                yield pd.DataFrame(buf, columns=columns)
+
+
+def parse_files(files: DataFrame) -> DataFrame:
+    """Data rows of every CSV and XLSX file (file_id, path, content), and one row with a ``reason`` for each file without any.
+
+    A damaged file stops no other. The result is a written table, so that rows
+    and reasons come from one reading.
+    """
+    wanted = files.where(F.lower("path").rlike(r"\.(csv|xlsx)$")).select("file_id", "path", "content")
+    return write_once(wanted.mapInPandas(_parse, f"{ROW_SCHEMA}, reason string"))
 
 
 def read_sheet_rows(files: DataFrame) -> DataFrame:
     """Header-keyed data rows of every CSV and XLSX file of a ``list_files`` frame."""
-    return files.select("file_id", "path", "content").mapInPandas(_parse, ROW_SCHEMA)
+    return parse_files(files).where("reason is null").drop("reason")
 
 
 def _with_extension(files: DataFrame, ext: str) -> DataFrame:

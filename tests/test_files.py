@@ -7,7 +7,7 @@ import zipfile
 
 from rosterflow.operators.ingest import column_mapping
 from rosterflow.sources.files import (
-    list_files, read_sheet_rows, roster_file_gate, roster_read_csv, roster_read_xlsx, unique_headers,
+    list_files, parse_files, read_sheet_rows, roster_file_gate, roster_read_csv, roster_read_xlsx, unique_headers,
 )
 
 
@@ -115,10 +115,9 @@ def test_files_round_trip(spark, scratch):
     ]
     assert got["spanish.csv"] == expected_spanish
     assert got["spanish.xlsx"] == expected_spanish
-    # The byte-order mark stays on the first header, so it does not repeat the second.
     assert got["awkward.CSV"] == [
-        (1, ["\ufeffName", "Name", "Email"], {"\ufeffName": "A", "Name": "B", "Email": "a@x.io"}),
-        (3, ["\ufeffName", "Name", "Email"], {"\ufeffName": "C", "Email": "c@x.io"}),
+        (1, ["Name", "Name_1", "Email"], {"Name": "A", "Name_1": "B", "Email": "a@x.io"}),
+        (2, ["Name", "Name_1", "Email"], {"Name": "C", "Email": "c@x.io"}),
     ]
     assert got["repeat.csv"] == [(1, ["Name", "Name_1"], {"Name": "x", "Name_1": "y"})]
     assert got["two_sheets.XLSX"] == [(1, ["Participant"], {"Participant": "First Sheet Person"})]
@@ -144,7 +143,7 @@ def test_files_round_trip(spark, scratch):
     assert (sp["dni"], sp["full_name"], sp["email"], sp["area"], sp["identifier_type"]) == (
         "Cédula", "Nombre Completo", "Correo", "Área", "dni")
     assert by_name["numbers.xlsx"]["email"] == "c1"
-    assert by_name["awkward.CSV"]["full_name"] == "\ufeffName"
+    assert by_name["awkward.CSV"]["full_name"] == "Name"
     assert by_name["awkward.CSV"]["identifier_type"] == "email"
 
 
@@ -158,3 +157,33 @@ def test_readers_by_format(spark, scratch):
     ids_csv = {r["file_id"] for r in roster_read_csv(spark, d).collect()}
     ids_xlsx = {r["file_id"] for r in roster_read_xlsx(spark, d).collect()}
     assert len(ids_csv) == 1 and len(ids_xlsx) == 1 and ids_csv != ids_xlsx
+
+
+def test_separators_encodings_and_damage(spark, scratch):
+    # Rows made up for the test.
+    book = os.path.join(scratch, "book.xlsx")
+    write_xlsx(book, [[["Name", "Id"]] + [[f"Person {i}", i] for i in range(3000)], [["Other"], ["x"]]])
+    whole = open(book, "rb").read()
+    half = len(whole) // 2
+    files = {
+        "semicolons.csv": "\n;;\nNombre;\"Correo, 2\"\r\nJosé;a@x.io\r\n\r\nAna;\"b;\"\"c\nd\"".encode("cp1252"),
+        "tabs.CSV": "Name\tName\t\nA\t\t7\n".encode("utf-16"),
+        "long.csv": b"Note\n" + b"n" * 200_000,
+        "whole.xlsx": whole,
+        "cut.xlsx": whole[:-200],
+        "changed.xlsx": whole[:half] + bytes(64) + whole[half + 64 :],
+        "none.csv": None,
+        "header.csv": b"Name,Email\n",
+        "notes.txt": b"no list",
+    }
+    frame = spark.createDataFrame([(k, f"/in/{k}", v) for k, v in files.items()], "file_id string, path string, content binary")
+    parsed = parse_files(frame)
+    got = {}
+    for r in parsed.where("reason is null").orderBy("row_no").collect():
+        got.setdefault(r.file_id, []).append((r.row_no, r.header, r.cells))
+    assert set(got) == {"semicolons.csv", "tabs.CSV", "long.csv", "whole.xlsx"} and len(got["whole.xlsx"]) == 3000
+    assert got["semicolons.csv"] == [(1, ["Nombre", "Correo, 2"], {"Nombre": "José", "Correo, 2": "a@x.io"}), (2, ["Nombre", "Correo, 2"], {"Nombre": "Ana", "Correo, 2": 'b;"c\nd'})]
+    assert got["tabs.CSV"] == [(1, ["Name", "Name_1", "__EMPTY"], {"Name": "A", "__EMPTY": "7"})]
+    reasons = {r.file_id: r.reason for r in parsed.where("reason is not null").collect()}
+    assert set(reasons) == {"cut.xlsx", "changed.xlsx", "none.csv", "header.csv"}
+    assert reasons["none.csv"] == "missing content" and reasons["header.csv"] == "no data rows" and reasons["cut.xlsx"].startswith("damaged")
