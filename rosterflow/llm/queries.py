@@ -42,16 +42,17 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     order = number_rows(docs.select("doc_id", F.length(text).cast("long").alias("n_chars")), [F.col("doc_id").desc()])
     following = order.select(F.col("row_index").alias("next_index"), F.col("doc_id").alias("next_id"))
-    pairs = order.withColumn("next_index", (F.col("row_index") + 1) % F.col("row_total")).join(following, "next_index")
+    pairs = order.select("n_chars", F.col("doc_id").alias("before"), ((F.col("row_index") + 1) % F.col("row_total")).alias("next_index")).join(following, "next_index")
+    # Both joins below take the texts by doc_id, so that they are shuffled once.
     printed = docs.select("doc_id", text.alias("text"), winnowing.winnow(F.col("text")).alias("prints"))
-    after = pairs.join(printed.withColumnRenamed("doc_id", "next_id"), "next_id").select(
-        "doc_id",
+    after = pairs.join(printed, pairs["next_id"] == printed["doc_id"]).select(
+        "before",
         "n_chars",
         F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 2).cast("int")).alias("head"),
         F.col("prints").alias("next_prints"),
     )
     edited = (
-        printed.join(after, "doc_id")
+        printed.join(after, F.col("doc_id") == F.col("before"))
         .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.ceil(F.col("n_chars") / 2).cast("int")), "head"))
         .select("doc_id", "n_chars", "prints", "next_prints", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                 winnowing.winnow(F.col("edited")).alias("edited_prints"))
