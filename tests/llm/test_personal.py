@@ -1,9 +1,10 @@
 """Fixed patterns against plain regular expressions, and what the field adds. All data here is made up for the tests."""
 
+import hashlib
 import random
 import re
 
-from rosterflow.llm import personal
+from rosterflow.llm import personal, queries
 
 PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
 MADE_UP = ["call +1 (249) 555-6835 now", "mail jo.b@mail8.example.com or", "at 79.197.74.40 today", "paid 4348649190265535 ok", "Version 2.0. and 3 of 17", "page 12, 1999-2001"]
@@ -38,3 +39,15 @@ def test_columns(spark):
     assert got[0].r == "call <phone> now" and got[1].r == "mail <email> or" and got[4].r == MADE_UP[4]
     assert got[6].s == [] and got[6].r is None and got[7].r == "" and got[8].r == "<phone>, <card>"
     assert personal.fit(docs.limit(0)) and docs.limit(0).select(personal.redact(docs.text, model)).count() == 0
+
+
+def test_job_over_all_documents(spark, data_root):
+    tables = f"{data_root}/odd"
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    got = queries.find_personal_data(spark, tables).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        want = plain(texts[r.doc_id])
+        written = ",".join(f"{personal.KINDS[k]}:{s}:{e}" for k, s, e in want)
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(k == i for k, *_ in want) for i in range(4)]
+        assert r.base_sha256 == hashlib.sha256(written.encode()).hexdigest() and set(written.split(",")) <= set(r.spans.split(","))
