@@ -18,7 +18,7 @@ from rosterflow.llm.common import in_task, materialize, number_rows
 
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 #: The linear program may end this close to its optimum, as a share of the sequences.
 GAP = 0.001
 

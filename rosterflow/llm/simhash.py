@@ -38,7 +38,7 @@ def fingerprints(docs: DataFrame, gram: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a long) of every row; a null text counts as empty."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(i, 500) for whole in batches for i in range(0, whole.num_rows, 500)):
             bits = np.fromiter((simhash(t or "", gram) for t in b["text"].to_pylist()), np.uint64, b.num_rows)
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(bits.view(np.int64))], names=["doc_id", "fingerprint"])
 
