@@ -3,31 +3,18 @@
 from __future__ import annotations
 
 import pickle
-import uuid
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.session import shared_dir
+from rosterflow.session import write_once as materialize
 
 #: monotonically_increasing_id() keeps the task in the bits above these and the row within the task in them.
 ROW_BITS = 33
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once as a table in the cluster's shared folder and reads it back.
-
-    Later steps that read it more than once see the same rows, and a lost
-    executor costs no recomputation. Each call writes a new folder.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def number_rows(df: DataFrame, order_by: Sequence[Column], size: str | None = None) -> DataFrame:
     """Adds ``row_index`` (gapless from 0 in the given order) and ``row_total`` to every row.
 
