@@ -13,7 +13,7 @@ only once its measured size is small and otherwise shuffles it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ADMIN = "admin"
@@ -229,3 +229,44 @@ def users_with_org(users: DataFrame, organizations: DataFrame) -> DataFrame:
     return users.join(orgs, "organization_id", "left").select(
         F.col("id").alias("user_id"), "email", "full_name", "role", "organization_id", "organization_name"
     )
+
+
+def staff_change_allowed(actor: str = "actor", target: str = "target") -> Column:
+    """Whether the policy allows a staff edit; default deny.
+
+    Needs the edit's columns, ``target_org_exists``, and the structs ``actor``
+    and ``target`` (``role``, ``organization_id``; null when there is no such
+    user). Admins rename their own organization, add people to it, and change
+    or remove its people without moving them elsewhere. Everyone may edit
+    themselves, but nobody changes their own role or organization.
+    """
+    org, role = F.col("organization_id"), F.col("role")
+    a_org, t_org, t_role = (F.col(f"{actor}.organization_id"), F.col(f"{target}.organization_id"), F.col(f"{target}.role"))
+    admin = is_admin(F.col(f"{actor}.role"))
+    myself = F.col("actor_id") == F.col("target_id")
+    moves_self = (role.isNotNull() & ~role.eqNullSafe(t_role)) | (org.isNotNull() & ~org.eqNullSafe(t_org))
+    of_target = admin & (a_org == t_org)
+    user = (
+        F.when(F.col("action") == "create", admin & (org == a_org))
+        .when(F.col(target).isNull(), F.lit(False))
+        .when((F.col("action") == "update") & myself, ~moves_self)
+        .when(F.col("action") == "update", of_target & (org.isNull() | (org == a_org)))
+        .when(F.col("action") == "delete", of_target)
+    )
+    organization = (F.col("action") == "update") & admin & (a_org == F.col("target_id")) & F.col("target_org_exists")
+    allowed = F.when(F.col("kind") == "user", user).when(F.col("kind") == "organization", organization)
+    return F.coalesce(F.col(actor).isNotNull() & allowed, F.lit(False))
+
+
+def authorize_staff_changes(staff_edits: DataFrame, users: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Labels each requested change to staff profiles and organizations as allowed or denied.
+
+    Output: request_id, allowed.
+    """
+    profile = F.struct("role", "organization_id")
+    actors = users.select(F.col("id").alias("actor_id"), profile.alias("actor"))
+    targets = users.select(F.col("id").alias("target_id"), profile.alias("target"))
+    orgs = organizations.select(F.col("id").alias("target_id"), F.lit(True).alias("target_org_exists"))
+    edits = staff_edits.dropDuplicates(["request_id"])
+    judged = edits.join(actors, "actor_id", "left").join(targets, "target_id", "left").join(orgs, "target_id", "left")
+    return judged.select("request_id", staff_change_allowed().alias("allowed"))

@@ -199,26 +199,18 @@ def desk_staff_activity(participants: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_attendees(participants: DataFrame, reg_events: DataFrame,
-                            rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_unique_attendees(participants: DataFrame, reg_events: DataFrame, log_entries: int = 14) -> DataFrame:
     """Per tenant, an estimate of distinct attendees by trimmed lower-cased email.
 
-    A HyperLogLog sketch per tenant (merged from partial sketches, so no key is
-    shuffled) gives the estimate; tenants whose estimate is under
-    ``exact_below`` are counted exactly, which costs a shuffle of at most that
-    many keys per tenant and task. The sketch's relative error is ``rsd``.
+    A theta sketch of ``2 ** log_entries`` hashes per tenant, merged from
+    partial ones so that no email is shuffled. Counts below that size are
+    exact; above, the relative error is about ``2 ** (-log_entries / 2)``.
     Output: organization_id, approx_attendees.
     """
     ev = scoped_events(reg_events).select(F.col("id").alias("event_id"), "organization_id")
     keys = participants.select("event_id", F.lower(unicode_trim("email")).alias("k")).join(ev, "event_id")
-    est = keys.groupBy("organization_id").agg(F.approx_count_distinct("k", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("organization_id")
-    exact = keys.join(small, "organization_id", "left_semi").groupBy("organization_id").agg(
-        F.count_distinct("k").alias("exact")
-    )
-    return est.join(exact, "organization_id", "left").select(
-        "organization_id", F.coalesce("exact", "est").cast("double").alias("approx_attendees")
-    )
+    sketch = F.theta_sketch_agg("k", log_entries)
+    return keys.groupBy("organization_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_attendees"))
 
 
 def roster_quality_report(roster: DataFrame) -> DataFrame:

@@ -157,3 +157,23 @@ def participant_search(terms: DataFrame, participants: DataFrame, reg_events: Da
                                     *PARTICIPANT_FIELDS), PARTICIPANT_FIELDS)
     cond = (F.col("t") == "") | _any_contains(F.col("t"), PARTICIPANT_FIELDS)
     return salted_join(st, p, "event_id", "p_event", "participant_id", cond).select("term_id", "participant_id")
+
+
+def roster_search_load(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame,
+                       limit: int = 50) -> DataFrame:
+    """Per desk (actor at an event) and UTC hour: roster searches, how many filled the cap, the most rows one matched.
+
+    Blank terms count as searches only. Output: event_id, actor_id, hour,
+    searches, capped, most_matches.
+    """
+    hour = F.timestamp_seconds(F.unix_seconds("requested_at") - F.pmod(F.unix_seconds("requested_at"), F.lit(3600)))
+    asked = terms.where(F.col("scope") == "roster")
+    matched = roster_matches(asked.where(search_term("term") != ""), roster, reg_events, users)
+    found = matched.groupBy("term_id").agg(F.count(F.lit(1)).alias("found"))
+    return (
+        asked.select("term_id", "event_id", "actor_id", hour.alias("hour"))
+        .join(found, "term_id", "left")
+        .groupBy("event_id", "actor_id", "hour")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_if(F.col("found") >= limit).alias("capped"),
+             F.coalesce(F.max("found"), F.lit(0)).cast("long").alias("most_matches"))
+    )

@@ -75,3 +75,9 @@ def users_with_org(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user with its organization's name."""
     t = Tables(spark, tables_dir)
     return A.users_with_org(t.users, t.organizations)
+
+
+def authorize_staff_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allowed or denied for every requested change to staff profiles and organizations."""
+    t = Tables(spark, tables_dir)
+    return A.authorize_staff_changes(t.staff_edits, t.users, t.organizations)

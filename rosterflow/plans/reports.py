@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterflow.operators import reports as R
+from rosterflow.operators.history import row_history
+from rosterflow.operators.people import people_directory as directory
 from rosterflow.sources.tables import Tables
 
 
@@ -81,3 +83,15 @@ def approx_unique_attendees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event, roster rows with unknown identifiers, missing names, bad emails or bad DNIs."""
     return R.roster_quality_report(Tables(spark, tables_dir).roster)
+
+
+def people_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The person behind every roster and participant row of each tenant."""
+    t = Tables(spark, tables_dir)
+    return directory(t.roster, t.participants, t.reg_events)
+
+
+def roster_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every roster row, with the time it was valid."""
+    t = Tables(spark, tables_dir)
+    return row_history(t.roster, t.change_log)

@@ -25,3 +25,9 @@ def search_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event, roster searches that found nothing."""
     t = Tables(spark, tables_dir)
     return Se.search_miss_report(t.search_terms, t.roster, t.reg_events, t.users)
+
+
+def roster_search_latency(spark: SparkSession, tables_dir: str, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """Per desk and hour, roster searches and how often they filled the cap, to size it."""
+    t = Tables(spark, tables_dir)
+    return Se.roster_search_load(t.search_terms, t.roster, t.reg_events, t.users, limit)

@@ -70,6 +70,15 @@ SEARCH_TERMS = _struct(
     ("requested_at", TS),
 )
 
+DOOR_ARRIVALS = _struct(
+    ("arrival_id", S), ("event_id", S), ("actor_id", S), ("identifier", S), ("arrived_at", TS),
+)
+
+STAFF_EDITS = _struct(
+    ("request_id", S), ("kind", S), ("action", S), ("target_id", S), ("actor_id", S), ("name", S),
+    ("role", S), ("organization_id", S), ("requested_at", TS),
+)
+
 # Row images carried by change messages; they mirror the tables without the
 # roster's lineage columns and raw sheet row.
 EVENT_IMAGE = REG_EVENTS
@@ -99,6 +108,8 @@ TABLES = {
     "event_edits": EVENT_EDITS,
     "search_terms": SEARCH_TERMS,
     "change_log": CHANGE_LOG,
+    "door_arrivals": DOOR_ARRIVALS,
+    "staff_edits": STAFF_EDITS,
 }
 
 # Domains of the three enumerated columns.

@@ -32,13 +32,20 @@ def table_scan(spark: SparkSession, tables_dir: str, name: str, columns=None) ->
 
 
 class Tables:
-    """Lazy accessor for the tables of one folder: ``Tables(spark, d).roster``."""
+    """Lazy accessor for the tables of one folder: ``Tables(spark, d).roster``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``published`` names tables to take instead of the folder's, such as those
+    that an earlier job of a chain has written.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, published: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.published = published or {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in self.__dict__.get("published", {}):
+            return self.published[name]
         if name in schemas.TABLES:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "organizations", "auth_accounts", "users", "reg_events", "participants", "roster",
     "upload_files", "sheet_rows", "checkin_requests", "event_edits", "search_terms", "change_log",
+    "door_arrivals", "staff_edits",
 ]
 
 
