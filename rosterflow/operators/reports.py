@@ -209,7 +209,8 @@ def approx_unique_attendees(participants: DataFrame, reg_events: DataFrame, log_
     """
     ev = scoped_events(reg_events).select(F.col("id").alias("event_id"), "organization_id")
     keys = participants.select("event_id", F.lower(unicode_trim("email")).alias("k")).join(ev, "event_id")
-    sketch = F.theta_sketch_agg("k", log_entries)
+    # Sketches pass over empty strings, which count here like any other email.
+    sketch = F.theta_sketch_agg(F.concat("k", F.lit(" ")), log_entries)
     return keys.groupBy("organization_id").agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx_attendees"))
 
 
