@@ -51,6 +51,16 @@ def event_dashboard(reg_events: DataFrame, participants: DataFrame, roster: Data
     return ranked.select("organization_id", "event_id", "name", "registered", "pending", "position")
 
 
+def event_pages(reg_events: DataFrame, participants: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per visible event, what its page shows: name, date in words, roster size, pending and checked-in people.
+
+    Output: event_id, name, date_label ('March 5, 2025'), total, pending, registered.
+    """
+    events = scoped_events(reg_events).select(F.col("id").alias("event_id"), "name", F.date_format("event_date", "MMMM d, yyyy").alias("date_label"))
+    counted = events.join(roster_per_event(roster), "event_id", "left").join(registered_per_event(participants), "event_id", "left")
+    return counted.select("event_id", "name", "date_label", *[F.coalesce(c, _zero()).alias(c) for c in ("total", "pending", "registered")])
+
+
 def registered_count(reg_events: DataFrame, participants: DataFrame) -> DataFrame:
     """Participant rows per event of ``reg_events`` (deleted included), 0 when none."""
     return (

@@ -32,15 +32,16 @@ def _done(store: SnapshotStore, version: str, table: str):
 
 
 def check_in_batch(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, store: SnapshotStore | None = None,
-                   version: str | None = None) -> DataFrame:
+                   version: str | None = None, tables: Tables | None = None) -> DataFrame:
     """Applies all roster check-in requests.
 
     Publishes in one version: participants with one new row per checked-in
     request, the roster with those rows flagged and linked, and the rejected
     requests. Participant ids derive from the roster row, so a rerun of the
-    same batch adds nothing. Returns one outcome per request.
+    same batch adds nothing. ``tables`` replaces those of the folder in a chain
+    of jobs. Returns one outcome per request.
     """
-    t = Tables(spark, tables_dir)
+    t = tables or Tables(spark, tables_dir)
     store, version = _store_version(spark, store, version, "check_in_batch", now, tables_dir)
     done = _done(store, version, "checkin_outcomes")
     if done is not None:
