@@ -6,8 +6,7 @@ too); participants and roster rows are visible through a visible event. Every
 operator takes a table of principals, so one job serves a single desk user or
 an audit of all users at once.
 
-Only ``organizations`` is broadcast: the number of tenants is bounded. Every
-other join is left to the planner, whose adaptive execution broadcasts a side
+Every join is left to the planner, whose adaptive execution broadcasts a side
 only once its measured size is small and otherwise shuffles it.
 """
 
@@ -51,7 +50,7 @@ def scoped_events(reg_events: DataFrame) -> DataFrame:
 
 def visible_organizations(organizations: DataFrame, users: DataFrame) -> DataFrame:
     """Per user, its own organization row. Output: principal_id, organization_id, name."""
-    orgs = F.broadcast(organizations.select(F.col("id").alias("organization_id"), "name"))
+    orgs = organizations.select(F.col("id").alias("organization_id"), "name")
     return users.select(F.col("id").alias("principal_id"), "organization_id").join(orgs, "organization_id").select(
         "principal_id", "organization_id", "name"
     )
@@ -224,8 +223,7 @@ def event_user_org_match(checkin_requests: DataFrame, reg_events: DataFrame, use
 
 def users_with_org(users: DataFrame, organizations: DataFrame) -> DataFrame:
     """Every user with its organization's name, null when the organization is missing."""
-    orgs = F.broadcast(organizations.select(F.col("id").alias("organization_id"),
-                                            F.col("name").alias("organization_name")))
+    orgs = organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization_name"))
     return users.join(orgs, "organization_id", "left").select(
         F.col("id").alias("user_id"), "email", "full_name", "role", "organization_id", "organization_name"
     )

@@ -94,8 +94,7 @@ def events_by_creator(reg_events: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_badges(users: DataFrame, organizations: DataFrame) -> DataFrame:
     """Avatar initials, greeting first name and organization name of every user."""
-    orgs = F.broadcast(organizations.select(F.col("id").alias("organization_id"),
-                                            F.col("name").alias("organization_name")))
+    orgs = organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization_name"))
     return users.join(orgs, "organization_id", "left").select(
         F.col("id").alias("user_id"), initials("full_name").alias("initials"),
         first_name("full_name").alias("first_name"), "organization_name",

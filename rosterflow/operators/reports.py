@@ -105,8 +105,7 @@ def org_event_counts(users: DataFrame, organizations: DataFrame, reg_events: Dat
     per_org = reg_events.where(F.col("organization_id").isNotNull()).groupBy("organization_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    orgs = F.broadcast(organizations.select(F.col("id").alias("organization_id"),
-                                            F.col("name").alias("organization_name")))
+    orgs = organizations.select(F.col("id").alias("organization_id"), F.col("name").alias("organization_name"))
     return (
         users.select(F.col("id").alias("user_id"), "organization_id")
         .join(orgs, "organization_id", "left")

@@ -3,6 +3,7 @@
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterflow.plans import access, listings, reports, search
 
@@ -26,7 +27,9 @@ def test_no_cartesian_and_no_python(spark, sf001, module, name):
     spark.catalog.clearCache()
 
 
-def test_dashboard_scans_are_pruned(spark, sf001):
+def test_dashboard_scans_are_pruned(spark, sf001, monkeypatch):
+    # Ranking stores its input, so the scans show only in the plan before it.
+    monkeypatch.setattr("rosterflow.operators.reports.rank_within", lambda df, *rest: df.withColumn("position", F.lit(1)))
     text = plan_text(reports.event_dashboard(spark, sf001))
     assert "ReadSchema: struct<event_id:string,is_registered:boolean>" in text
     assert "ReadSchema: struct<event_id:string>" in text
