@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm import decontamination, language, licenses, packing, personal, quality, sharding, simhash, toxicity, winnowing
@@ -36,25 +36,31 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints every document and an edited copy, to show how likeness falls with an edit.
 
     The edited copy keeps a text's first half; the rest is the beginning of the
-    next document by descending id (the first one follows the last).
+    next document by descending id (the first one follows the last). Rows that
+    share an id, null included, are documents of their own, in order of their texts' hashes.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = documents(spark, tables_dir)
-    order = number_rows(docs.select("doc_id", F.length(text).cast("long").alias("n_chars")), [F.col("doc_id").desc()])
-    following = order.select(F.col("row_index").alias("next_index"), F.col("doc_id").alias("next_id"))
-    pairs = order.select("n_chars", F.col("doc_id").alias("before"), ((F.col("row_index") + 1) % F.col("row_total")).alias("next_index")).join(following, "next_index")
-    # Both joins below take the texts by doc_id, so that they are shuffled once.
-    printed = docs.select("doc_id", text.alias("text"), winnowing.winnow(F.col("text")).alias("prints"))
-    after = pairs.join(printed, pairs["next_id"] == printed["doc_id"]).select(
+    docs = documents(spark, tables_dir).select(F.struct("doc_id").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("text_hash")).alias("copy")
+    sizes = docs.select("id", "text_hash", F.length("text").cast("long").alias("n_chars")).select("id", copy, "n_chars")
+    order = number_rows(sizes, [F.col("id").desc(), F.col("copy")])
+    following = order.select(F.col("row_index").alias("next_index"), F.col("id").alias("next_id"), F.col("copy").alias("next_copy"))
+    pairs = order.select(
+        "n_chars", F.col("id").alias("before"), F.col("copy").alias("before_copy"), ((F.col("row_index") + 1) % F.col("row_total")).alias("next_index")
+    ).join(following, "next_index")
+    # Both joins below take the texts by id alone, so that they are shuffled once; the copy is compared as a difference for that.
+    printed = docs.select("id", "text", "text_hash", winnowing.winnow(F.col("text")).alias("prints")).select("id", "text", "prints", copy)
+    after = pairs.join(printed, (F.col("next_id") == F.col("id")) & (F.col("next_copy") - F.col("copy") == 0)).select(
         "before",
+        "before_copy",
         "n_chars",
         F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 2).cast("int")).alias("head"),
         F.col("prints").alias("next_prints"),
     )
     edited = (
-        printed.join(after, F.col("doc_id") == F.col("before"))
+        printed.join(after, (F.col("id") == F.col("before")) & (F.col("copy") - F.col("before_copy") == 0))
         .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.ceil(F.col("n_chars") / 2).cast("int")), "head"))
-        .select("doc_id", "n_chars", "prints", "next_prints", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        .select("id.doc_id", "n_chars", "prints", "next_prints", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                 winnowing.winnow(F.col("edited")).alias("edited_prints"))
     )
     return edited.select(

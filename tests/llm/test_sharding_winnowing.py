@@ -67,3 +67,9 @@ def test_edited_documents(spark, tables):
     assert got[1].fingerprint == got[4].fingerprint != got[3].fingerprint
     assert got[1].near_next == 1.0 and got[2].near_edited == 1.0 and got[3].n_chars == 18
     assert queries.fingerprint_documents(spark, tables([])).count() == 0
+
+
+def test_rows_that_share_an_id_are_edited_once_each(spark, tables):
+    rows = [(1, "abcd", "x"), (1, "abcd", "x"), (1, "efgh", "x"), (None, "ijkl", "x"), (None, None, "x")]
+    got = queries.fingerprint_documents(spark, tables(rows)).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in got) == [(0, 0), (0, 4), (1, 4), (1, 4), (1, 4)]
