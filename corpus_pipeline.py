@@ -22,9 +22,14 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    firsts = simhash.near_duplicates(docs, gram=3, radius=3).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first"))
-    return docs.join(firsts, docs["doc_id"].eqNullSafe(firsts["first"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each group of near copies.
+
+    Different texts under one id are documents of their own.
+    """
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    found = simhash.near_duplicates(docs.select(identity.alias("doc_id"), "text"), gram=3, radius=3)
+    firsts = found.where("doc_id = component_id").select(F.col("doc_id").alias("_first"))
+    return docs.withColumn("_first", identity).join(firsts, "_first", "left_semi").dropDuplicates(["_first"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

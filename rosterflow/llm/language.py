@@ -100,21 +100,27 @@ def train(texts: list[str], labels: list[str], steps: int = 1500, batch: int = 6
     return net
 
 
-def fit(labelled: DataFrame, rows: int = 4000) -> ByteNetwork:
-    """A network from about ``rows`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``); rows with a null or no letter are left out."""
+def fit(labelled: DataFrame, rows: int = 4000) -> ByteNetwork | None:
+    """A network from about ``rows`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``); rows with a null or no letter are left out.
+
+    None if no row is left to learn from.
+    """
     known = labelled.where("lang is not null and text is not null")
     sample = [r for r in sample_rows(known, "doc_id", rows).select("text", "lang").toLocalIterator() if any(map(str.isalpha, r.text))]
     if not sample:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     return in_task(labelled.sparkSession, train, [r.text for r in sample], [r.lang for r in sample])
 
 
-def predict(text: Column, net: ByteNetwork) -> Column:
+def predict(text: Column, net: ByteNetwork | None) -> Column:
     """The language of a text and its score (0 to 1), as a struct of ``lang`` and ``score``.
 
     Whole texts are read in windows of fixed length; the windows' chances are
-    averaged by their bytes. A text that is null or has no letter gets ``und`` and 0.
+    averaged by their bytes. A text that is null or has no letter gets ``und`` and
+    0, as does every text without a network.
     """
+    if net is None:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
 
     def some(part: list[str | None]) -> tuple[list[str], list[float]]:
         texts = [t if t and any(map(str.isalpha, t)) else None for t in part]

@@ -100,10 +100,10 @@ def views(b: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text, np.array([metadata_view(*r) for r in zip(*(b[c].to_pylist() for c in ("source", "lang", "n_chars")))], float).reshape(b.num_rows, -1)
 
 
-def fit(docs: DataFrame, labelled: DataFrame, rows: int = 8000) -> QualityModel:
+def fit(docs: DataFrame, labelled: DataFrame, rows: int = 8000) -> QualityModel | None:
     """Learns from about ``rows`` labelled documents and as many others.
 
-    ``labelled`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). At least one label is needed.
+    ``labelled`` has ``doc_id`` and ``quality`` (0 or 1; null rows are ignored). None if no document has a label.
     """
     known = sample_rows(labelled.where("quality is not null").select("doc_id", "quality"), "doc_id", rows)
     sample = docs.join(F.broadcast(known), "doc_id").select("text", "source", "lang", "n_chars", "quality")  # a bounded number of ids
@@ -116,15 +116,18 @@ def fit(docs: DataFrame, labelled: DataFrame, rows: int = 8000) -> QualityModel:
 
     found = sample.union(others).mapInArrow(seen, "text array<double>, metadata array<double>, quality long").collect()
     if not any(r.quality >= 0 for r in found):
-        raise ValueError("no labelled document to learn quality from")
+        return None
     return in_task(docs.sparkSession, co_train, *(np.array([r[k] for r in found]) for k in range(3)))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """``doc_id``, ``score`` (chance of good quality), ``text_score`` and ``metadata_score`` of every row of ``docs``.
 
     Nulls count as empty, 0 or a category of their own. Repeated rows stay repeated; other columns are ignored.
+    Without a model all scores are 0.5.
     """
+    if model is None:
+        return docs.select("doc_id", *[F.lit(0.5).alias(n) for n in ("score", "text_score", "metadata_score")])
     schema = StructType([docs.schema["doc_id"]] + [StructField(n, DoubleType()) for n in ("score", "text_score", "metadata_score")])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

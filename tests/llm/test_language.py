@@ -17,3 +17,5 @@ def test_texts_without_letters(spark):
     got = sorted(tuple(r) for r in docs.select("doc_id", language.predict(docs.text, net)["lang"]).collect())
     assert got == [(1, "en"), (2, "de"), (3, "und"), (4, "und"), (5, "und"), (5, "und")]
     assert docs.limit(0).select(language.predict(docs.text, net)).count() == 0
+    assert language.fit(docs.where("lang is null")) is None
+    assert docs.select(language.predict(docs.text, None).alias("p")).select("p.*").distinct().collect() == [("und", 0.0)]

@@ -28,3 +28,5 @@ def test_odd_rows(spark):
                                  "doc_id int, text string, source string, lang string, n_chars long, score int")
     model = quality.fit(docs, spark.createDataFrame([(1, 0), (3, 1), (2, None)], "doc_id int, quality int"))
     assert quality.score(docs, model).where("score between 0 and 1").count() == 4 and quality.score(docs.limit(0), model).count() == 0
+    unlabelled = quality.fit(docs, spark.createDataFrame([], "doc_id int, quality int"))
+    assert [r.score for r in quality.score(docs, unlabelled).collect()] == [0.5] * 4

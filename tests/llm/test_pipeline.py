@@ -27,5 +27,11 @@ def test_stages_take_empty_and_repeated_rows(spark, data_root):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.materialize(stage(spark, docs, f"{data_root}/sf0.001"))
         assert docs.select("doc_id").distinct().count() == 2, name
-        if name != "language":
-            stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() if "text" in docs.columns else None
+        if "text" in docs.columns:
+            assert stage(spark, docs.limit(0), f"{data_root}/sf0.001").count() == 0
+
+
+def test_different_texts_under_one_id_are_kept(spark, data_root):
+    rows = [(1, "a cat sat on the mat"), (2, "a cat sat on the mat"), (2, "rain fell all day in the hills"), (2, "rain fell all day in the hills")]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_root)
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
