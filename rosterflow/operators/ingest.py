@@ -323,6 +323,28 @@ def mapping_json(gated: DataFrame) -> Column:
     return F.to_json(doc, {"ignoreNullFields": "false"})
 
 
+def export_documents(report: DataFrame, normalized: DataFrame) -> DataFrame:
+    """One JSON document per accepted file, line by line: an object of its ``analysis`` and its ``rows`` (objects of cells).
+
+    ``report`` has file_id and analysis (JSON text). A file's lines stand in
+    order in one partition, so a writer streams them into one file without
+    holding it. Output: file_id, value.
+    """
+    file_id = F.coalesce("file_id", F.lit("")).alias("file_id")  # never null, which lets the writer keep the order
+    none = F.lit(None).cast(normalized.schema["row_no"].dataType)
+    opening = F.concat(F.lit('{"analysis":'), "analysis", F.lit(',"rows":['))
+    lines = (
+        report.select(file_id, F.lit(0).alias("part"), none.alias("row_no"), opening.alias("value"))
+        .union(normalized.select(file_id, F.lit(1), "row_no", F.to_json("raw_data")))
+        .union(report.select(file_id, F.lit(2), none, F.lit("]}")))
+    )
+    follows_row = (F.col("part") == 1) & (F.lag("part").over(Window.partitionBy("file_id").orderBy("part", "row_no")) == 1)
+    return (
+        lines.withColumn("value", F.concat(F.when(follows_row, ",").otherwise(""), "value"))
+        .sortWithinPartitions("file_id", "part", "row_no").select("file_id", "value")
+    )
+
+
 def header_vocabulary(sheet_rows: DataFrame, upload_files: DataFrame, n: int = 5) -> DataFrame:
     """Normalized headers seen across uploads with the role each received ('none' if unmapped).
 

@@ -3,11 +3,12 @@
 Each column of each file is described by the words of its normalized header
 and by statistics of its values over all of the file's data rows (share of
 email-like values, of 6-12 digit values, of values with a space, of letters
-only, mean length). Labels come from operator overrides and, where there is
-none, from confident header-word matches; columns with neither a header match
-nor a value pattern are labelled 'none'. A multinomial logistic regression is
-trained with Spark ML on files outside a held-out share (chosen by a hash of
-the file id) and scored on all columns.
+only, mean length). Operator overrides are the true labels; as they are few,
+training adds weak ones: header-word matches, and 'none' for columns with
+neither a header match nor a value pattern. A multinomial logistic regression
+is trained with Spark ML on files outside a held-out share (chosen by a hash of
+the file id), tested only on the overrides of held-out files, and scored on all
+columns.
 """
 
 from __future__ import annotations
@@ -65,7 +66,8 @@ def column_role_model(sheet_rows: DataFrame, upload_files: DataFrame, holdout: f
                       seed: int = 7) -> DataFrame:
     """Trains the role model and scores every column.
 
-    Output: file_id, column_name, label (null when unlabelled), predicted_role,
+    Columns of held-out files are tested if an operator named their role, else
+    unlabelled. Output: file_id, column_name, label (null when unlabelled), predicted_role,
     confidence, split ('train', 'test' or 'unlabelled').
     """
     feats = column_features(sheet_rows)
@@ -73,8 +75,9 @@ def column_role_model(sheet_rows: DataFrame, upload_files: DataFrame, holdout: f
     data = feats.join(labels, ["file_id", "column_name"], "left").withColumn(
         "label", F.when(F.col("priority").isNull(), F.lit("none")).otherwise(F.col("label")))
     bucket = F.abs(F.xxhash64("file_id")) % 1000
-    data = data.withColumn("split", F.when(F.col("label").isNull(), F.lit("unlabelled"))
-                           .when(bucket < int(holdout * 1000), F.lit("test")).otherwise(F.lit("train")))
+    held_out, named = bucket < int(holdout * 1000), F.coalesce(F.col("priority") == 0, F.lit(False))
+    data = data.withColumn("split", F.when(F.col("label").isNull() | (held_out & ~named), F.lit("unlabelled"))
+                           .when(held_out, F.lit("test")).otherwise(F.lit("train")))
     indexer = StringIndexerModel.from_labels(LABELS, inputCol="label", outputCol="y", handleInvalid="keep")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=512)
     vec = VectorAssembler(inputCols=["tf"] + STATS, outputCol="features")

@@ -17,9 +17,8 @@ from rosterflow.operators.access import scoped_events
 from rosterflow.operators.ordering import rank_within, top_k_within
 
 ROSTER_FIELDS = ("full_name", "email", "dni", "identifier_value")
-# Buckets a large event's rows are split into: every term is tested against
-# each bucket in a separate task.
-SALT_BUCKETS = 16
+# Rows of an event in one bucket, about; each of the event's terms is copied once per bucket.
+BUCKET_ROWS = 1000
 PARTICIPANT_FIELDS = ("full_name", "email", "area")
 
 
@@ -52,19 +51,23 @@ def has_wildcard(t: Column) -> Column:
 
 
 def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: str, row_key: str, cond: Column,
-                how: str = "inner", buckets: int = SALT_BUCKETS) -> DataFrame:
+                how: str = "inner") -> DataFrame:
     """Joins terms to the rows of their event with the match as join condition.
 
-    Rows get a bucket from a hash of ``row_key``; each term is copied into
-    every bucket. The join key (event, bucket) spreads one event's rows, and
-    the matching work of its terms, over ``buckets`` tasks, whatever the join
-    strategy. Terms are few next to rows, so copying them is cheap.
+    An event has as many buckets as its number of rows asks for. Rows get a
+    bucket from a hash of ``row_key``; each term is copied into every bucket of
+    its event. The join key (event, bucket) spreads an event of any size over
+    many tasks, whatever the join strategy, and small events cost no copies.
     """
     spark = terms.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    t = terms.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))).repartition(
+    buckets = F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).cast("int").alias("_buckets")
+    sizes = rows.groupBy(F.col(row_event).alias("_sized")).agg(buckets)
+    t = terms.join(sizes, F.col(term_event) == F.col("_sized")).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_sized", "_buckets").repartition(
         n, term_event, "_salt")
-    r = rows.withColumn("_salt_r", F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int"))
+    r = rows.join(sizes, F.col(row_event) == F.col("_sized")).withColumn(
+        "_salt_r", F.pmod(F.xxhash64(row_key), F.col("_buckets")).cast("int")).drop("_sized", "_buckets")
     on = (t[term_event] == r[row_event]) & (t["_salt"] == r["_salt_r"]) & cond
     return t.join(r, on, how).drop("_salt", "_salt_r")
 

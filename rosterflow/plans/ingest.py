@@ -89,9 +89,8 @@ def roster_export_json(spark: SparkSession, tables_dir: str, store: SnapshotStor
                        version: str | None = None) -> DataFrame:
     """Per accepted file, its inferred mapping as JSON and the number of rows loaded.
 
-    Also writes, per accepted file, its analysis document and its data rows as
-    JSON objects of their cells (one folder of JSON lines per file, so a large
-    file is written by many tasks).
+    Also writes one JSON document per accepted file, with its analysis and its
+    data rows as objects of their cells.
     """
     t = Tables(spark, tables_dir)
     store = store or SnapshotStore.for_session(spark)
@@ -104,11 +103,9 @@ def roster_export_json(spark: SparkSession, tables_dir: str, store: SnapshotStor
     report = accepted.select("file_id", I.mapping_json(accepted).alias("analysis")).join(
         _rows_loaded(normalized), "file_id", "left"
     ).select("file_id", "analysis", F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
-    base = f"{store.root}/roster_export/version={version}/attempt={store.attempt(version)}"
     report = store.write_table(version, "export_report", report)
-    report.write.partitionBy("file_id").json(f"{base}/analysis")
-    normalized.select("file_id", F.to_json("raw_data").alias("value")).write.partitionBy("file_id").text(
-        f"{base}/rows")
+    documents = store.attempt_path("roster_export", version, store.attempt(version))
+    I.export_documents(report, normalized).write.partitionBy("file_id").text(documents)
     store.commit(version, ["upload_gate", "export_report"])
     return report
 
