@@ -49,7 +49,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_chars", F.col("id").alias("before"), F.col("copy").alias("before_copy"), ((F.col("row_index") + 1) % F.col("row_total")).alias("next_index")
     ).join(following, "next_index")
     # Both joins below take the texts by id alone, so that they are shuffled once; the copy is compared as a difference for that.
-    printed = docs.select("id", "text", "text_hash", winnowing.winnow(F.col("text")).alias("prints")).select("id", "text", "prints", copy)
+    printed = docs.select("id", "text", "text_hash", winnowing.fingerprint(F.col("text")).alias("prints")).select("id", "text", "prints", copy)
     after = pairs.join(printed, (F.col("next_id") == F.col("id")) & (F.col("next_copy") - F.col("copy") == 0)).select(
         "before",
         "before_copy",
@@ -61,7 +61,7 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         printed.join(after, (F.col("id") == F.col("before")) & (F.col("copy") - F.col("before_copy") == 0))
         .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.ceil(F.col("n_chars") / 2).cast("int")), "head"))
         .select("id.doc_id", "n_chars", "prints", "next_prints", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                winnowing.winnow(F.col("edited")).alias("edited_prints"))
+                winnowing.fingerprint(F.col("edited")).alias("edited_prints"))
     )
     return edited.select(
         "doc_id",

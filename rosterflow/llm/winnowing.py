@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 #: Bits of a packed entry that hold the position, counted down so that later positions are smaller.
 POSITION_BITS = 31
 POSITION_MASK = (1 << POSITION_BITS) - 1
+#: Texts of fewer words have denser fingerprints; 20 words in a row of a longer one, less than half, always hold an entry of ``winnow``.
+FEW_WORDS = 48
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,6 +29,28 @@ def winnow(text: Column, gram: int = 5, window: int = 16) -> Column:
     empty text; null counts as empty. ``entries`` unpacks the result.
     """
 
+    return _let(_words(text), lambda h: _winnowed(h, gram, window))
+
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of a text of any length, packed as by ``winnow``.
+
+    A text of 48 words or more has the entries of ``winnow``. A shorter one has
+    those of a window of 4, which include them, and then all its 2-word
+    shingles. So short texts are comparable with each other and with long ones.
+    """
+    short = lambda h: F.array_distinct(F.concat(_winnowed(h, 5, 4), _winnowed(h, 2, 1)))
+    return _let(_words(text), lambda h: F.when(F.size(h) < FEW_WORDS, short(h)).otherwise(_winnowed(h, 5, 16)))
+
+
+def _words(text: Column) -> Column:
+    """Hashes of a text's words."""
+    return F.transform(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: F.xxhash64(w))
+
+
+def _winnowed(hashes: Column, gram: int, window: int) -> Column:
+    """``winnow`` of the hashes of words."""
+
     def grams(words: Column) -> Column:
         packed = F.transform(
             words,
@@ -50,8 +74,7 @@ def winnow(text: Column, gram: int = 5, window: int = 16) -> Column:
         full = F.greatest(F.size(hashes) - F.lit(window - 1), F.lit(1))
         return F.array_distinct(F.slice(minima(hashes, window), F.lit(1), full))
 
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+")
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: _let(grams(h), kept))
+    return _let(grams(hashes), kept)
 
 
 def entries(fingerprint: Column) -> Column:

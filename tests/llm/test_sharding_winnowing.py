@@ -59,6 +59,17 @@ def test_winnow_matches_search_of_every_window(spark):
         assert [(e["hash"], e["position"]) for e in r.got] == want
 
 
+def test_short_texts_stay_alike_after_an_edit(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    rows = []
+    for n in [*range(4, 60)] * 3:
+        text = [word() for _ in range(n)]
+        rows += [(" ".join(text), " ".join(text[: (n + 1) // 2] + [word() for _ in range(n // 2 + k)])) for k in (-1, 0, 2)]
+    a, b = (winnowing.fingerprint(F.col(c)) for c in "ab")
+    assert spark.createDataFrame(rows, "a string, b string").where(winnowing.likeness(a, b) == 0).count() == 0
+
+
 def test_edited_documents(spark, tables):
     rows = [(1, "abcde", "x"), (2, None, "x"), (3, "ñandú uno dos tres", "x"), (4, "abcde", "x")]
     got = {r.doc_id: r for r in queries.fingerprint_documents(spark, tables(rows)).collect()}
