@@ -18,11 +18,17 @@ from rosterflow.llm.words import HashSet, split_words
 
 #: Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-#: Words with signs beside letters, with a letter three times or more, and letters written apart.
-DISGUISED = re.compile(r"(?<=[A-Za-z])[013457@$!|+8]++(?=[A-Za-z])|[@$013457](?=[A-Za-z]{2})|([A-Za-z])\1\1+|(?<![A-Za-z])[A-Za-z](?:[ .*_-][A-Za-z]){2,}(?![A-Za-z])")
+SIGN = "[0134578@$!|+]"
+#: Letters or signs written apart.
+APART = rf"(?:[A-Za-z]|{SIGN})(?:[ .*_-](?:[A-Za-z]|{SIGN}))+"
+#: Words with signs beside letters or at the end, with a letter three times or more, and letters written apart.
+DISGUISED = re.compile(
+    rf"(?<=[A-Za-z]){SIGN}++(?=[A-Za-z])|[@$013457](?=[A-Za-z]{{2}})|([A-Za-z])\1\1+|(?<=[A-Za-z])[0134578@$|+]++(?![A-Za-z0-9])"
+    rf"|(?P<apart>(?<![A-Za-z0-9])(?:[A-Za-z]|{SIGN})(?:[ .*_-](?:[A-Za-z]|{SIGN}))+[ .*_-][A-Za-z0134578@$|+](?![A-Za-z0-9]))"
+)
 WORD = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0134578@$!|+")
-#: Longer words aren't disguises; they are kept as they are.
-LONGEST = 40
+#: Longer words are decoded anew each time, to bound the memory of the cache.
+LONGEST_CACHED = 40
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: The language model's symbols: 1 to 26 for a to z, 0 for all else.
 SYMBOL = np.zeros(256, np.int64)
@@ -53,25 +59,29 @@ class Restorer:
 
     def __init__(self, counts: np.ndarray):
         self.cost = -np.log((counts + 0.1) / (counts + 0.1).sum(axis=2, keepdims=True))
-        self.decode = lru_cache(maxsize=100_000)(self._decode)
+        self.cached = lru_cache(maxsize=100_000)(self._decode)
+
+    def decode(self, word: str) -> str:
+        return self.cached(word) if len(word) <= LONGEST_CACHED else self._decode(word)
 
     def _decode(self, word: str) -> str:
         """Viterbi search over a lattice with one slot for each run of a sign; the state is the last two letters."""
         word = word.lower()
         slots: list[list[tuple[str, float]]] = []
-        apart = re.fullmatch(r"[a-z](?:[ .*_-][a-z])+", word)
+        apart = re.fullmatch(APART, word)
         for m in re.finditer(r"(.)\1*", word):
             sign, n = m[1], len(m[0])
             if sign in SIGNS:
-                slots.append([(x * k, 1.0) for x in SIGNS[sign] for k in ((1, 2) if n > 1 else (1,))])
+                # two signs mostly stand for two letters
+                slots.append([(x * k, 5.0 if k < n == 2 else 1.0) for x in SIGNS[sign] for k in ((1, 2) if n > 1 else (1,))])
             elif sign.isalpha():
                 slots.append([(sign * k, 0.0) for k in ((1, 2) if n > 2 else (n,))])
             elif apart:  # the sign between letters written apart is dropped, or ends a word
                 slots.append([("", 0.0), (" ", 2.0)])
-        best = {(0, 0): (0.0, "")}
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the parts from the last to the first
         for slot in [*slots, [(" ", 0.0)]]:
-            new: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, parts) in best.items():
                 for part, price in slot:
                     x, y, total = a, b, cost + price
                     for c in part:
@@ -79,9 +89,19 @@ class Restorer:
                         total += self.cost[x, y, k]
                         x, y = y, k
                     if (x, y) not in new or total < new[x, y][0]:
-                        new[x, y] = (total, text + part)
+                        new[x, y] = (total, (part, parts))
             best = new
-        return min(best.values())[1].strip()
+        parts, text = min(best.values(), key=lambda b: b[0])[1], []
+        while parts:
+            part, parts = parts
+            text.append(part)
+        return "".join(reversed(text)).strip()
+
+    def readings(self, word: str) -> str:
+        """The plain spelling; signs at the end may also be a number or a mark, so the word without them stands before it."""
+        word = word.rstrip("!")
+        bare = word.rstrip("0134578@$!|+")
+        return self.decode(word) if bare == word or not bare else f"{self.decode(bare)} {self.decode(word)}"
 
     def restore(self, text: str) -> str:
         """The text with every disguised word in its likeliest spelling."""
@@ -90,13 +110,18 @@ class Restorer:
             start, end = m.span()
             if start < at:
                 continue
-            while start > at and text[start - 1] in WORD and end - start <= LONGEST:
-                start -= 1
-            while end < len(text) and text[end] in WORD and end - start <= LONGEST:
-                end += 1
-            if end - start <= LONGEST:
-                parts += [text[at:start], self.decode(text[start:end].rstrip("!|+"))]
-                at = end
+            if m["apart"]:
+                if sum(c.isalpha() for c in m["apart"]) < 2:  # numbers in a row
+                    continue
+                plain = self.decode(m["apart"])
+            else:
+                while start > at and text[start - 1] in WORD:
+                    start -= 1
+                while end < len(text) and text[end] in WORD:
+                    end += 1
+                plain = self.readings(text[start:end])
+            parts += [text[at:start], plain]
+            at = end
         return text if not parts else "".join(parts) + text[at:]
 
 

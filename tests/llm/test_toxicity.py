@@ -12,6 +12,11 @@ def test_disguised_words_are_restored(spark):
     r = toxicity.Restorer(toxicity.letter_counts(docs))
     assert r.restore("He is $tup1d, a m0r0n! s t u p i d; i.d.i.o.t and a loooser") == "He is stupid, a moron stupid; idiot and a loser"
     assert r.restore("Plain text stays, 3 of 10.") == "Plain text stays, 3 of 10."
+    # Disguises made up for the test: signs among spaced letters and at a word's end, and long ones.
+    assert r.restore("s t u p 1 d, 1 d 1 0 t; 1 2 3 4") == "stupid, idiot; 1 2 3 4"
+    assert r.restore("an idio7") == "an idio idiot" and r.restore("a$$").split()[-1] == "ass"
+    assert r.restore("l" + "o" * 90 + "ser") == "loser"
+    assert "stupidmoron" in r.restore(" ".join("thestupidmoronandanidiotthelosersaid")).replace(" ", "")
 
 
 def test_held_out_scores(spark, sf01, data_root):
