@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterflow.llm import decontamination, language, licenses, packing, personal, quality, sharding, simhash, toxicity, winnowing
+from rosterflow.llm import decontamination, language, licenses, packing, personal, quality, recurrent, sharding, simhash, toxicity, winnowing
 from rosterflow.llm.common import number_rows
 from rosterflow.sources.tables import table_path
 
@@ -139,3 +139,15 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     model = quality.fit(docs, spark.read.parquet(table_path(tables_dir, "labels")))
     return quality.score(docs, model).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a language model finds every document, learned from the six sevenths of them that aren't held out.
+
+    ``base_score`` is what word counts alone give, to compare the model with.
+    """
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    vocabulary, network = recurrent.fit(docs.where(~held_out(7, 2)))
+    return recurrent.score(docs, vocabulary, network).select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
