@@ -141,4 +141,5 @@ def predict(text: Column, net: ByteNetwork | None) -> Column:
         lang, score = ([x for f in found for x in f[k]] for k in (0, 1))
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
-    return network(text)
+    # Not to be copied into filters on its result, which would run the network twice.
+    return network.asNondeterministic()(text)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -67,11 +66,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").lower().split()))
 
 
-@lru_cache(maxsize=1)
-def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(tokenizer_json)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1, keep_ids: bool = True) -> DataFrame:
     """Cuts every document's ids, ended by ``end_id``, into pieces of ``length``; the last one is what remains.
 
@@ -87,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_i
     schema = StructType([docs.schema["doc_id"], *fields] + [StructField("ids", ArrayType(IntegerType()))] * keep_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_json)
+        words = WordIds(tokenizer_json)  # held only while the task runs
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)

@@ -35,3 +35,8 @@ def test_different_texts_under_one_id_are_kept(spark, data_root):
     rows = [(1, "a cat sat on the mat"), (2, "a cat sat on the mat"), (2, "rain fell all day in the hills"), (2, "rain fell all day in the hills")]
     kept = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), data_root)
     assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
+def test_language_network_runs_once_a_document(spark, sf001, capsys):
+    corpus_pipeline.keep_known_language(spark, corpus_pipeline.documents(spark, sf001), sf001).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
