@@ -157,7 +157,7 @@ def authorize_changes(event_edits: DataFrame, checkin_requests: DataFrame, users
                       reg_events: DataFrame, roster: DataFrame) -> DataFrame:
     """Labels each requested change allowed or denied by the policy matrix; default deny.
 
-    Event creation needs an admin; updates and deletes need an admin of the
+    Event creation needs an admin with an organization, which the event goes to; updates and deletes need an admin of the
     event's organization on a live event. A check-in (participant insert and,
     for roster check-ins, roster update) needs a member of the organization of
     a live target event; a roster check-in also needs the roster row to belong
@@ -179,7 +179,7 @@ def authorize_changes(event_edits: DataFrame, checkin_requests: DataFrame, users
     )
     edit_ok = (
         F.when(F.col("actor_found").isNull(), F.lit(False))
-        .when(F.col("action") == "create", admin)
+        .when(F.col("action") == "create", admin & F.col("actor_org").isNotNull())
         .when(F.col("action").isin("update", "delete"), admin & live_same_org)
         .otherwise(F.lit(False))
     )

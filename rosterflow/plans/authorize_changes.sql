@@ -4,7 +4,7 @@ cr AS (SELECT DISTINCT request_id, kind, roster_id, event_id, actor_id FROM chec
 SELECT ed.request_id, 'event_edit' AS source,
   coalesce(CASE
     WHEN u.id IS NULL THEN false
-    WHEN ed.action = 'create' THEN u.role = 'admin'
+    WHEN ed.action = 'create' THEN u.role = 'admin' AND u.organization_id IS NOT NULL
     WHEN ed.action IN ('update', 'delete') THEN u.role = 'admin' AND e.id IS NOT NULL AND NOT e.is_deleted
          AND e.organization_id = u.organization_id
     ELSE false END, false) AS allowed
