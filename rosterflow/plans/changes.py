@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import row_id
 from rosterflow.operators import accounts as Ac
 from rosterflow.operators import changes as C
+from rosterflow.operators.staff import apply_staff_edits, judge_staff_edits
 from rosterflow.plans.params import DEFAULT_NOW
 from rosterflow.plans.store import SnapshotStore, version_label
 from rosterflow.sources.tables import Tables
@@ -188,3 +189,21 @@ def store_version_with_creators(version: str, creators: DataFrame) -> str:
     ids = sorted(r[0] for r in creators.select(creators.columns[0]).distinct().collect())
     digest = hashlib.sha1("\x1f".join(ids).encode("utf-8")).hexdigest()[:8]
     return f"{version}-{digest}"
+
+
+def staff_admin_batch(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, store: SnapshotStore | None = None,
+                      version: str | None = None) -> DataFrame:
+    """Applies all requests to add, change and remove staff, in time order; returns the next users.
+
+    Publishes users, organizations and participants in one version, with every
+    request's status or reason of refusal.
+    """
+    t = Tables(spark, tables_dir)
+    store, version = _store_version(spark, store, version, "staff_admin_batch", now, tables_dir)
+    done = _done(store, version, "users")
+    if done is not None:
+        return done
+    judged = judge_staff_edits(t.staff_edits, t.users, t.organizations, t.auth_accounts, t.reg_events)
+    tables = apply_staff_edits(judged, t.users, t.organizations, t.participants, now)
+    outcomes = judged.select("request_id", "kind", "action", "target_id", "actor_id", "status")
+    return store.write_version(version, tables | {"staff_edit_outcomes": outcomes})["users"]
