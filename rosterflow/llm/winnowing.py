@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 #: Bits of a packed entry that hold the position, counted down so that later positions are smaller.
 POSITION_BITS = 31
 POSITION_MASK = (1 << POSITION_BITS) - 1
+#: The sign bit marks entries that only short texts have.
+ONLY_SHORT = -(1 << 63)
 #: Texts of fewer words have denser fingerprints; 20 words in a row of a longer one, less than half, always hold an entry of ``winnow``.
 FEW_WORDS = 48
 
@@ -36,10 +38,12 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text of any length, packed as by ``winnow``.
 
     A text of 48 words or more has the entries of ``winnow``. A shorter one has
-    those of a window of 4, which include them, and then all its 2-word
-    shingles. So short texts are comparable with each other and with long ones.
+    them too, and then, marked, those of a window of 4 and all its 2-word
+    shingles. ``likeness`` leaves marked entries out where one text has none.
     """
-    short = lambda h: F.array_distinct(F.concat(_winnowed(h, 5, 4), _winnowed(h, 2, 1)))
+    finer = lambda h: F.concat(_winnowed(h, 5, 4), _winnowed(h, 2, 1))
+    marked = lambda f: F.transform(f, lambda v: v.bitwiseOR(F.lit(ONLY_SHORT)))
+    short = lambda h: _let(_winnowed(h, 5, 16), lambda coarse: F.concat(coarse, marked(F.array_except(finer(h), coarse))))
     return _let(_words(text), lambda h: F.when(F.size(h) < FEW_WORDS, short(h)).otherwise(_winnowed(h, 5, 16)))
 
 
@@ -77,12 +81,16 @@ def _winnowed(hashes: Column, gram: int, window: int) -> Column:
     return _let(grams(hashes), kept)
 
 
+def _hash(entry: Column) -> Column:
+    return F.shiftright(entry, POSITION_BITS).bitwiseAND(F.lit(0xFFFFFFFF))
+
+
 def entries(fingerprint: Column) -> Column:
     """The packed fingerprint as an array of structs: ``hash`` (32 bits) and ``position`` (first word, from 0)."""
     return F.transform(
         fingerprint,
         lambda v: F.struct(
-            F.shiftright(v, POSITION_BITS).alias("hash"),
+            _hash(v).alias("hash"),
             (F.lit(POSITION_MASK) - v.bitwiseAND(F.lit(POSITION_MASK))).cast("int").alias("position"),
         ),
     )
@@ -94,6 +102,11 @@ def as_text(fingerprint: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared hashes of two fingerprints over all their hashes (0 to 1)."""
-    hashes = lambda f: F.transform(f, lambda v: F.shiftright(v, POSITION_BITS))
-    return _let(hashes(a), lambda x: _let(hashes(b), lambda y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))))
+    """Shared hashes of two fingerprints over all their hashes (0 to 1).
+
+    Entries that only short texts have count if both texts are short.
+    """
+    short = lambda f: F.exists(f, lambda v: v < 0)
+    hashes = lambda f, both: F.transform(F.filter(f, lambda v: both | (v >= 0)), _hash)
+    shared = lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y))
+    return _let(short(a) & short(b), lambda both: _let(hashes(a, both), lambda x: _let(hashes(b, both), lambda y: shared(x, y))))

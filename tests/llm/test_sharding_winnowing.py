@@ -70,6 +70,16 @@ def test_short_texts_stay_alike_after_an_edit(spark):
     assert spark.createDataFrame(rows, "a string, b string").where(winnowing.likeness(a, b) == 0).count() == 0
 
 
+def test_texts_of_any_length_stay_alike_without_their_last_word(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    texts = [(n, [word() for _ in range(n)]) for n in range(20, 101) for _ in range(20)]
+    df = spark.createDataFrame([(n, " ".join(t), " ".join(t[:-1])) for n, t in texts], "n int, a string, b string")
+    alike = winnowing.likeness(*(winnowing.fingerprint(F.col(c)) for c in "ab"))
+    means = df.groupBy("n").agg(F.avg(alike).alias("mean"), F.min(alike).alias("least")).collect()
+    assert len(means) == 81 and min(r["mean"] for r in means) > 0.8 and min(r["least"] for r in means) > 0.3
+
+
 def test_edited_documents(spark, tables):
     rows = [(1, "abcde", "x"), (2, None, "x"), (3, "ñandú uno dos tres", "x"), (4, "abcde", "x")]
     got = {r.doc_id: r for r in queries.fingerprint_documents(spark, tables(rows)).collect()}
