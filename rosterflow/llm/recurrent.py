@@ -98,7 +98,7 @@ class GatedNetwork:
             "classes": shape(STATE, CLASSES + 1) * 0,
             "class_bias": np.log(classes / classes.sum()).astype(np.float32),
             "members": shape(CLASSES, MEMBERS, STATE) * 0,
-            "member_bias": np.log(np.maximum(n, 1e-6)).reshape(CLASSES, MEMBERS).astype(np.float32),
+            "member_bias": np.log(np.maximum(n.reshape(CLASSES, MEMBERS), 1e-6) / classes[:-1, None]).astype(np.float32),
         }
         self.squares = {k: np.full_like(w, 1e-6) for k, w in self.weights.items()}
 
@@ -107,10 +107,13 @@ class GatedNetwork:
         self.squares[name][at] = squares
         self.weights[name][at] -= rate * gradient / np.sqrt(squares)
 
-    def step(self, word: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state, and what its gradient needs: both gates, the new content and the old state's share in it."""
-        given, own = self.weights["enter"][word], state @ self.weights["back"]
-        gates = 1 / (1 + np.exp(-(given[:, : 2 * STATE] + own[:, : 2 * STATE])))
+    def step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The next state after a word's ``given`` weights, and what its gradient needs: both gates, the new content and the old state's share in it."""
+        own = state @ self.weights["back"]
+        gates = given[:, : 2 * STATE] + own[:, : 2 * STATE]
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        np.reciprocal(gates, out=gates)
         keep, use = gates[:, :STATE], gates[:, STATE:]
         content = np.tanh(given[:, 2 * STATE :] + use * own[:, 2 * STATE :])
         return content + keep * (state - content), keep, use, content, own[:, 2 * STATE :]
@@ -119,10 +122,9 @@ class GatedNetwork:
         """Natural log-probabilities of ``words``; with ``learn``, adjusts the softmax and returns the states' gradients too."""
         w, every, scale = self.weights, np.arange(len(words)), 1 / (LANES * STEPS)
         kind = words // MEMBERS
-        found, error = _log_softmax(states @ w["classes"] + w["class_bias"], kind, every)
-        back = np.zeros_like(states)
+        error = states @ w["classes"] + w["class_bias"]
+        found, back = _log_softmax(error, kind, every, scale * learn), np.zeros_like(states)
         if learn:
-            error *= scale
             back = error @ w["classes"].T
             self.adjust("classes", states.T @ error)
             self.adjust("class_bias", error.sum(axis=0))
@@ -130,10 +132,9 @@ class GatedNetwork:
         edges = np.searchsorted(kind[order], np.arange(CLASSES + 1))
         for k in np.flatnonzero(np.diff(edges)):
             rows = order[edges[k] : edges[k + 1]]
-            part, error = _log_softmax(states[rows] @ w["members"][k].T + w["member_bias"][k], words[rows] % MEMBERS, every[: len(rows)])
-            found[rows] += part
+            error = states[rows] @ w["members"][k].T + w["member_bias"][k]
+            found[rows] += _log_softmax(error, words[rows] % MEMBERS, every[: len(rows)], scale * learn)
             if learn:
-                error *= scale
                 back[rows] += error @ w["members"][k]
                 self.adjust("members", error.T @ states[rows], k)
                 self.adjust("member_bias", error.sum(axis=0), k)
@@ -162,17 +163,17 @@ class GatedNetwork:
             place = first[:active, None] + np.arange(at, at + STEPS)
             inside = (np.arange(at, at + STEPS) < size[:active, None]).T
             place = np.minimum(place, len(ids) - 1).T
-            state, kept = state[:active], []
+            state, kept, given, new = state[:active], [], self.weights["enter"][before[place]], fresh[place]
             for t in range(STEPS):
-                old = state * ~fresh[place[t]][:, None]
-                state, *rest = self.step(before[place[t]], old)
-                kept.append((old, *rest, state))
+                old = np.where(new[t][:, None], np.float32(0), state)
+                state, *rest = self.step(given[t], old)
+                kept.append((old, *rest, state) if learn else (state,))
             states = np.stack([k[-1] for k in kept])
             found[place[inside]], back = self.chances(states[inside], ids[place[inside]], learn)
             if learn:
                 errors = np.zeros_like(states)
                 errors[inside] = back
-                self._pass_back(errors, kept, before[place], fresh[place])
+                self._pass_back(errors, kept, before[place], new)
         return found
 
     def _pass_back(self, errors: np.ndarray, kept: list[tuple], words: np.ndarray, fresh: np.ndarray) -> None:
@@ -194,15 +195,16 @@ class GatedNetwork:
         self.adjust("enter", np.add.reduceat(given.reshape(-1, 3 * STATE)[order], edges), used)
 
 
-def _log_softmax(z: np.ndarray, target: np.ndarray, every: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The targets' log-probabilities and the gradient of their negative sum."""
-    z -= z.max(axis=1, keepdims=True)
+def _log_softmax(z: np.ndarray, target: np.ndarray, every: np.ndarray, scale: float) -> np.ndarray:
+    """The targets' log-probabilities; with a ``scale``, leaves the gradient of their negative sum, times it, in ``z``."""
+    np.minimum(z, 60, out=z)  # far above any useful weight, and its exponential fits 32 bits
     chosen = z[every, target]
     np.exp(z, out=z)
-    total = z.sum(axis=1, keepdims=True)
-    z /= total
-    z[every, target] -= 1
-    return chosen - np.log(total[:, 0]), z
+    total = z @ np.ones(z.shape[1], np.float32)
+    if scale:
+        z *= (scale / total)[:, None]
+        z[every, target] -= scale
+    return chosen - np.log(total)
 
 
 def _merged(a: tuple[int, dict], b: tuple[int, dict]) -> tuple[int, dict]:
