@@ -138,8 +138,8 @@ class SnapshotStore:
         return max(holding) if holding else None
 
 
-def input_state(spark: SparkSession, tables_dir: str) -> str:
-    """A digest of the names, sizes and times of all files below a folder; no file is opened."""
+def input_state(spark: SparkSession, tables_dir: str | list[str]) -> str:
+    """A digest of the names, sizes and times of all files below a folder, or several; no file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
     state = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.bit_xor("h"), F.sum(F.col("h").cast("decimal(38,0)")))
     return ",".join(map(str, state.first()))
