@@ -1,10 +1,10 @@
 """Desk searches over rosters and participants, answered for a table of terms.
 
 Every term is scoped first: it only sees rows of its event when the searcher
-is a member of the event's organization and the event is live. The terms are
-then joined to the rows of their event and the match is the join condition,
-so pairs that do not match are never emitted; adaptive execution splits the
-rows of a large event over several tasks.
+is a member of the event's organization and the event is live. An index from
+three-letter parts to rows then picks the rows worth comparing: a row can only
+match if it holds every such part of the term, so a term meets the rows that
+hold its rarest part, and the match itself is tested on those alone.
 """
 
 from __future__ import annotations
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from rosterflow.functions.text import search_term
 from rosterflow.operators.access import scoped_events
 from rosterflow.operators.ordering import rank_within, top_k_within
+from rosterflow.session import write_once
 
 ROSTER_FIELDS = ("full_name", "email", "dni", "identifier_value")
-# Rows of an event in one bucket, about; each of the event's terms is copied once per bucket.
+# Rows that hold the same part, in one bucket, about; a term is copied once per bucket of its part.
 BUCKET_ROWS = 1000
+# Every three characters in a row of a text, and those of a term that no wildcard interrupts.
+PARTS = r"(?s)(?=(.{3}))"
+PLAIN_PARTS = r"(?=([^%*_]{3}))"
 PARTICIPANT_FIELDS = ("full_name", "email", "area")
 
 
@@ -50,26 +54,46 @@ def has_wildcard(t: Column) -> Column:
     return t.rlike(r"[%*_]")
 
 
-def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: str, row_key: str, cond: Column,
-                how: str = "inner") -> DataFrame:
-    """Joins terms to the rows of their event with the match as join condition.
+def parts_of(text: Column, pattern: str = PARTS) -> Column:
+    """The distinct three-character parts of a text; none for nulls and shorter texts."""
+    return F.array_distinct(F.coalesce(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), F.array().cast("array<string>")))
 
-    An event has as many buckets as its number of rows asks for. Rows get a
-    bucket from a hash of ``row_key``; each term is copied into every bucket of
-    its event. The join key (event, bucket) spreads an event of any size over
-    many tasks, whatever the join strategy, and small events cost no copies.
+
+def candidate_pairs(asked: DataFrame, held: DataFrame) -> DataFrame:
+    """Pairs of a term and a row of its event that holds the term's rarest part.
+
+    ``asked`` has term_id, event_id and parts; ``held`` has row_id, event_id and
+    parts. A term without parts meets every row of its event; one with a part
+    that no row holds meets none. The index of the parts asked for is written
+    once; only ids and parts are shuffled. A part that
+    many rows hold is spread over buckets by their number, and the term is
+    copied into each. Output: term_id, row_id.
+    """
+    everything = F.array(F.lit(""))
+    asks = asked.select("term_id", "event_id", F.explode(F.when(F.size("parts") > 0, F.col("parts")).otherwise(everything)).alias("part"))
+    postings = held.select("row_id", "event_id", F.explode(F.concat("parts", everything)).alias("part"))
+    key = ["event_id", "part"]
+    index = write_once(postings.join(asks.select(*key).distinct(), key, "left_semi"))
+    sizes = index.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    rarest = asks.join(sizes, key, "left").groupBy("term_id", "event_id").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "part")).alias("least")).where("least.n > 0")
+    buckets = F.ceil(F.col("least.n") / BUCKET_ROWS).cast("int")
+    terms = rarest.select("term_id", "event_id", "least.part", buckets.alias("buckets"))
+    copies = terms.select("term_id", *key, F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+    dealt = index.join(terms.select(*key, "buckets").distinct(), key).select(
+        "row_id", *key, F.pmod(F.xxhash64("row_id"), F.col("buckets")).cast("int").alias("bucket"))
+    return copies.join(dealt, [*key, "bucket"]).select("term_id", "row_id")
+
+
+def indexed_join(terms: DataFrame, rows: DataFrame, fields, cond: Column, wildcards: bool) -> DataFrame:
+    """Joins terms to the rows of their event for which ``cond`` holds, by way of the index of parts.
+
+    ``terms`` has term_id, event_id and t; ``rows`` has row_id, event_id and the
+    lower-cased ``fields``. The event is the term's in the output.
     """
-    spark = terms.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).cast("int").alias("_buckets")
-    sizes = rows.groupBy(F.col(row_event).alias("_sized")).agg(buckets)
-    t = terms.join(sizes, F.col(term_event) == F.col("_sized")).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_sized", "_buckets").repartition(
-        n, term_event, "_salt")
-    r = rows.join(sizes, F.col(row_event) == F.col("_sized")).withColumn(
-        "_salt_r", F.pmod(F.xxhash64(row_key), F.col("_buckets")).cast("int")).drop("_sized", "_buckets")
-    on = (t[term_event] == r[row_event]) & (t["_salt"] == r["_salt_r"]) & cond
-    return t.join(r, on, how).drop("_salt", "_salt_r")
+    asked = terms.select("term_id", "event_id", parts_of(F.col("t"), PLAIN_PARTS if wildcards else PARTS).alias("parts"))
+    held = rows.select("row_id", "event_id", F.array_distinct(F.flatten(F.array(*[parts_of(F.col(f"_lc_{f}")) for f in fields]))).alias("parts"))
+    return candidate_pairs(asked, held).join(terms, "term_id").join(rows.drop("event_id"), "row_id").where(cond)
 
 
 def lowered(df: DataFrame, fields) -> DataFrame:
@@ -97,17 +121,19 @@ def _any_contains(t: Column, fields) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def roster_matches(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame) -> DataFrame:
-    """All (term, pending roster row) matches, uncapped. Output: term_id, t, roster row columns."""
+def roster_matches(terms: DataFrame, roster: DataFrame, reg_events: DataFrame,
+                   users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All pending roster rows that each term matches, and all that each blank term lists, uncapped.
+
+    Both have term_id, roster_id, uploaded_at.
+    """
     st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
     st = st.withColumn("pattern", like_pattern(F.col("t"))).withColumn("_wild", has_wildcard(F.col("t")))
-    pending = lowered(roster.where(~F.col("is_registered")).select(
-        F.col("id").alias("roster_id"), "event_id", "uploaded_at", *ROSTER_FIELDS
-    ), ROSTER_FIELDS)
-    pending = pending.withColumnRenamed("event_id", "r_event")
-    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
-    return salted_join(st, pending, "event_id", "r_event", "roster_id", cond).select(
-        "term_id", "t", "roster_id", "uploaded_at")
+    pending = roster.where(~F.col("is_registered")).select(F.col("id").alias("row_id"), "event_id", "uploaded_at", *ROSTER_FIELDS)
+    cond = _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
+    matched = indexed_join(st.where(F.col("t") != ""), lowered(pending, ROSTER_FIELDS), ROSTER_FIELDS, cond, wildcards=True)
+    listed = st.where(F.col("t") == "").join(pending, "event_id")
+    return tuple(found.select("term_id", F.col("row_id").alias("roster_id"), "uploaded_at") for found in (matched, listed))
 
 
 def roster_search(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame,
@@ -117,10 +143,10 @@ def roster_search(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, us
     A blank term lists every pending row of the event, uncapped.
     Output: term_id, roster_id, position (int).
     """
-    m = roster_matches(terms, roster, reg_events, users)
+    matched, listed = roster_matches(terms, roster, reg_events, users)
     order = [F.col("uploaded_at").desc_nulls_last(), F.col("roster_id").asc()]
-    capped = top_k_within(m.where(F.col("t") != ""), ["term_id"], order, limit, "position", "int")
-    blank = rank_within(m.where(F.col("t") == ""), ["term_id"], order, "position", "int")
+    capped = top_k_within(matched, ["term_id"], order, limit, "position", "int")
+    blank = rank_within(listed, ["term_id"], order, "position", "int")
     cols = ["term_id", "roster_id", "position"]
     return capped.select(*cols).unionByName(blank.select(*cols))
 
@@ -128,17 +154,11 @@ def roster_search(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, us
 def search_miss_report(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame) -> DataFrame:
     """Per event, roster searches, searches that found nothing, and blank searches.
 
-    Existence of a match is a semi-join, which stops at the first matching row.
     Output: event_id, searches, misses, blank.
     """
     st = scoped_terms(terms, reg_events, users, "roster")
-    pending = lowered(roster.where(~F.col("is_registered")).select(
-        F.col("id").alias("roster_id"), F.col("event_id").alias("r_event"), *ROSTER_FIELDS), ROSTER_FIELDS)
-    allowed = st.where(F.col("allowed")).withColumn("pattern", like_pattern(F.col("t"))).withColumn(
-        "_wild", has_wildcard(F.col("t")))
-    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
-    hits = salted_join(allowed, pending, "event_id", "r_event", "roster_id", cond, "left_semi").select(
-        "term_id").distinct().select("term_id", F.lit(True).alias("hit"))
+    matched, listed = roster_matches(terms, roster, reg_events, users)
+    hits = matched.union(listed).select("term_id").distinct().withColumn("hit", F.lit(True))
     return (
         st.join(hits, "term_id", "left")
         .groupBy("event_id")
@@ -156,10 +176,10 @@ def participant_search(terms: DataFrame, participants: DataFrame, reg_events: Da
     of the event. Output: term_id, participant_id.
     """
     st = scoped_terms(terms, reg_events, users, "participants").where(F.col("allowed"))
-    p = lowered(participants.select(F.col("id").alias("participant_id"), F.col("event_id").alias("p_event"),
-                                    *PARTICIPANT_FIELDS), PARTICIPANT_FIELDS)
+    p = lowered(participants.select(F.col("id").alias("row_id"), "event_id", *PARTICIPANT_FIELDS), PARTICIPANT_FIELDS)
     cond = (F.col("t") == "") | _any_contains(F.col("t"), PARTICIPANT_FIELDS)
-    return salted_join(st, p, "event_id", "p_event", "participant_id", cond).select("term_id", "participant_id")
+    return indexed_join(st, p, PARTICIPANT_FIELDS, cond, wildcards=False).select(
+        "term_id", F.col("row_id").alias("participant_id"))
 
 
 def roster_search_load(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame,
@@ -171,7 +191,7 @@ def roster_search_load(terms: DataFrame, roster: DataFrame, reg_events: DataFram
     """
     hour = F.timestamp_seconds(F.unix_seconds("requested_at") - F.pmod(F.unix_seconds("requested_at"), F.lit(3600)))
     asked = terms.where(F.col("scope") == "roster")
-    matched = roster_matches(asked.where(search_term("term") != ""), roster, reg_events, users)
+    matched, _ = roster_matches(asked, roster, reg_events, users)
     found = matched.groupBy("term_id").agg(F.count(F.lit(1)).alias("found"))
     return (
         asked.select("term_id", "event_id", "actor_id", hour.alias("hour"))
