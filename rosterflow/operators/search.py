@@ -1,17 +1,20 @@
 """Desk searches over rosters and participants, answered for a table of terms.
 
 Every term is scoped first: it only sees rows of its event when the searcher
-is a member of the event's organization and the event is live. The terms are
-then joined to the rows of their event and the match is the join condition,
-so pairs that do not match are never emitted; adaptive execution splits the
-rows of a large event over several tasks.
+is a member of the event's organization and the event is live. Equal searches of an
+event are answered once. In small events, searches are compared with every row;
+in large ones they are looked up in indexes of the rows' text, so that the work
+doesn't grow with searches times rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.functions.substrings import FIELD_END, TextIndex
 from rosterflow.functions.text import search_term
 from rosterflow.operators.access import scoped_events
 from rosterflow.operators.ordering import rank_within, top_k_within
@@ -19,6 +22,10 @@ from rosterflow.operators.ordering import rank_within, top_k_within
 ROSTER_FIELDS = ("full_name", "email", "dni", "identifier_value")
 # Rows of an event in one bucket, about; each of the event's terms is copied once per bucket.
 BUCKET_ROWS = 1000
+# An event with more searches times rows than this gets its text indexed, in groups of at most about this size.
+COMPARED_PAIRS = 1_000_000
+INDEXED_ROWS = 100_000
+INDEXED_SEARCHES = 50_000
 PARTICIPANT_FIELDS = ("full_name", "email", "area")
 
 
@@ -50,8 +57,7 @@ def has_wildcard(t: Column) -> Column:
     return t.rlike(r"[%*_]")
 
 
-def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: str, row_key: str, cond: Column,
-                how: str = "inner") -> DataFrame:
+def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: str, row_key: str, cond: Column) -> DataFrame:
     """Joins terms to the rows of their event with the match as join condition.
 
     An event has as many buckets as its number of rows asks for. Rows get a
@@ -69,7 +75,7 @@ def salted_join(terms: DataFrame, rows: DataFrame, term_event: str, row_event: s
     r = rows.join(sizes, F.col(row_event) == F.col("_sized")).withColumn(
         "_salt_r", F.pmod(F.xxhash64(row_key), F.col("_buckets")).cast("int")).drop("_sized", "_buckets")
     on = (t[term_event] == r[row_event]) & (t["_salt"] == r["_salt_r"]) & cond
-    return t.join(r, on, how).drop("_salt", "_salt_r")
+    return t.join(r, on).drop("_salt", "_salt_r")
 
 
 def lowered(df: DataFrame, fields) -> DataFrame:
@@ -97,53 +103,119 @@ def _any_contains(t: Column, fields) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def roster_matches(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame) -> DataFrame:
-    """All (term, pending roster row) matches, uncapped. Output: term_id, t, roster row columns."""
-    st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
-    st = st.withColumn("pattern", like_pattern(F.col("t"))).withColumn("_wild", has_wildcard(F.col("t")))
-    pending = lowered(roster.where(~F.col("is_registered")).select(
-        F.col("id").alias("roster_id"), "event_id", "uploaded_at", *ROSTER_FIELDS
-    ), ROSTER_FIELDS)
-    pending = pending.withColumnRenamed("event_id", "r_event")
-    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
-    return salted_join(st, pending, "event_id", "r_event", "roster_id", cond).select(
-        "term_id", "t", "roster_id", "uploaded_at")
+def _look_up(keep: int):
+    """Answers one group's searches from an index of its rows; ``found`` counts a search's matches in the group."""
+
+    def answer(searches: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["newest", "row_id"], ascending=[False, True], ignore_index=True)
+        index = TextIndex(rows["text"].tolist())
+        hits = [index.matching(t) for t in searches["t"]] if len(rows) else [np.array([], np.int64)] * len(searches)
+        sizes = np.array([len(h) for h in hits], np.int64)
+        hits = [h[:keep] for h in hits]
+        kept = [len(h) for h in hits]
+        at = np.concatenate([np.array([], np.int64), *hits]).astype(np.int64)
+        out = rows[["row_id", "newest"]].take(at).reset_index(drop=True)
+        out["event_id"], out["t"] = np.repeat(searches["event_id"].to_numpy(), kept), np.repeat(searches["t"].to_numpy(), kept)
+        out["found"] = np.repeat(sizes, kept)
+        return out[["event_id", "t", "row_id", "newest", "found"]]
+
+    return answer
+
+
+def matches(searches: DataFrame, rows: DataFrame, fields, keep: int) -> DataFrame:
+    """Rows of each search's event with a field that matches it, ignoring case.
+
+    ``searches`` has distinct (event_id, t), none blank; ``rows`` has event_id,
+    row_id, newest (a number, greatest first) and the fields. Where an event has
+    few searches or rows, each search is compared with each row. Elsewhere the
+    rows are indexed in groups of bounded size, and every search is looked up in
+    each group of its event. A group gives at most ``keep`` rows of a search, the
+    first in order.
+    Output: event_id, t, row_id, newest, found. ``found`` is 1 for compared
+    rows, and the search's number of matches in the group for looked-up ones.
+    """
+    n = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = searches.groupBy("event_id").agg(F.count(F.lit(1)).alias("_asked"))
+    sizes = rows.groupBy("event_id").agg(F.count(F.lit(1)).alias("_held")).join(asked, "event_id")
+    few = F.col("_asked") * F.col("_held") <= COMPARED_PAIRS
+    columns = ["event_id", "t", "row_id", "newest", "found"]
+
+    s = searches.join(sizes.where(few), "event_id").select(
+        "event_id", "t", like_pattern(F.col("t")).alias("pattern"), has_wildcard(F.col("t")).alias("_wild"))
+    cond = _any_like(F.col("pattern"), fields, F.col("t"))
+    r = lowered(rows, fields).withColumnRenamed("event_id", "_event")
+    compared = s.repartition(n, "event_id").join(r, (F.col("event_id") == F.col("_event")) & cond).withColumn(
+        "found", F.lit(1).cast("long")).select(*columns)
+
+    groups = sizes.where(~few).select("event_id", F.ceil(F.col("_held") / INDEXED_ROWS).cast("int").alias("_row_groups"),
+                                      F.ceil(F.col("_asked") / INDEXED_SEARCHES).cast("int").alias("_search_groups"))
+
+    def group_of(key: str, number: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col(number)).cast("int")
+
+    def every(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    end = F.lit(bytearray(FIELD_END))
+    text = F.concat(*[F.coalesce(F.concat(F.lower(f).cast("binary"), end), F.lit(bytearray())) for f in fields])
+    keys = ["event_id", "_row_group", "_search_group"]
+    s = searches.join(groups, "event_id").withColumn("_search_group", group_of("t", "_search_groups")).withColumn(
+        "_row_group", every("_row_groups")).select(*keys, "t").repartition(n, *keys)
+    r = rows.select("event_id", "row_id", "newest", text.alias("text")).join(groups, "event_id").withColumn(
+        "_row_group", group_of("row_id", "_row_groups")).withColumn("_search_group", every("_search_groups")).select(
+        *keys, "row_id", "newest", "text").repartition(n, *keys)
+    looked_up = s.groupBy(*keys).cogroup(r.groupBy(*keys)).applyInPandas(
+        _look_up(keep), "event_id string, t string, row_id string, newest long, found long")
+    return compared.unionByName(looked_up)
+
+
+def _pending(roster: DataFrame) -> DataFrame:
+    """Pending roster rows as ``matches`` takes them."""
+    newest = F.coalesce(F.unix_micros("uploaded_at"), F.lit(-(2**63)))
+    return roster.where(~F.col("is_registered")).select(
+        "event_id", F.col("id").alias("row_id"), newest.alias("newest"), *ROSTER_FIELDS)
+
+
+def _asked(terms: DataFrame) -> DataFrame:
+    """What the terms ask for, each non-blank search of an event once."""
+    return terms.where(F.col("allowed") & (F.col("t") != "")).select("event_id", "t").distinct()
 
 
 def roster_search(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame,
                   limit: int = 50) -> DataFrame:
     """Pending roster rows matching each roster term, newest upload first, at most ``limit``.
 
-    A blank term lists every pending row of the event, uncapped.
+    A blank term lists every pending row of the event, uncapped. As these lists
+    are the same for all blank terms of an event, its rows are numbered once.
     Output: term_id, roster_id, position (int).
     """
-    m = roster_matches(terms, roster, reg_events, users)
-    order = [F.col("uploaded_at").desc_nulls_last(), F.col("roster_id").asc()]
-    capped = top_k_within(m.where(F.col("t") != ""), ["term_id"], order, limit, "position", "int")
-    blank = rank_within(m.where(F.col("t") == ""), ["term_id"], order, "position", "int")
-    cols = ["term_id", "roster_id", "position"]
-    return capped.select(*cols).unionByName(blank.select(*cols))
+    st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
+    pending = _pending(roster)
+    order = [F.col("newest").desc(), F.col("row_id").asc()]
+    first = top_k_within(matches(_asked(st), pending, ROSTER_FIELDS, limit), ["event_id", "t"], order, limit).drop("position")
+    capped = top_k_within(st.join(first, ["event_id", "t"]), ["term_id"], order, limit, "position", "int")
+    blank = st.where(F.col("t") == "").select("term_id", "event_id")
+    listed = pending.join(blank.select("event_id").distinct(), "event_id", "left_semi").select("event_id", "row_id", "newest")
+    numbered = rank_within(listed, ["event_id"], order, "position", "int").withColumnRenamed("event_id", "r_event")
+    whole = salted_join(blank, numbered, "event_id", "r_event", "row_id", F.lit(True))
+    cols = ["term_id", F.col("row_id").alias("roster_id"), "position"]
+    return capped.select(*cols).unionByName(whole.select(*cols))
 
 
 def search_miss_report(terms: DataFrame, roster: DataFrame, reg_events: DataFrame, users: DataFrame) -> DataFrame:
     """Per event, roster searches, searches that found nothing, and blank searches.
 
-    Existence of a match is a semi-join, which stops at the first matching row.
     Output: event_id, searches, misses, blank.
     """
     st = scoped_terms(terms, reg_events, users, "roster")
-    pending = lowered(roster.where(~F.col("is_registered")).select(
-        F.col("id").alias("roster_id"), F.col("event_id").alias("r_event"), *ROSTER_FIELDS), ROSTER_FIELDS)
-    allowed = st.where(F.col("allowed")).withColumn("pattern", like_pattern(F.col("t"))).withColumn(
-        "_wild", has_wildcard(F.col("t")))
-    cond = (F.col("t") == "") | _any_like(F.col("pattern"), ROSTER_FIELDS, F.col("t"))
-    hits = salted_join(allowed, pending, "event_id", "r_event", "roster_id", cond, "left_semi").select(
-        "term_id").distinct().select("term_id", F.lit(True).alias("hit"))
+    pending = _pending(roster)
+    hits = matches(_asked(st), pending, ROSTER_FIELDS, 1).select("event_id", "t").unionByName(
+        pending.select("event_id", F.lit("").alias("t"))).distinct().withColumn("hit", F.col("t").isNotNull())
     return (
-        st.join(hits, "term_id", "left")
+        st.join(hits, ["event_id", "t"], "left")
         .groupBy("event_id")
         .agg(F.count(F.lit(1)).alias("searches"),
-             F.count_if(F.col("hit").isNull()).alias("misses"),
+             F.count_if(~F.col("allowed") | F.col("hit").isNull()).alias("misses"),
              F.count_if(F.col("t") == "").alias("blank"))
     )
 
@@ -171,8 +243,9 @@ def roster_search_load(terms: DataFrame, roster: DataFrame, reg_events: DataFram
     """
     hour = F.timestamp_seconds(F.unix_seconds("requested_at") - F.pmod(F.unix_seconds("requested_at"), F.lit(3600)))
     asked = terms.where(F.col("scope") == "roster")
-    matched = roster_matches(asked.where(search_term("term") != ""), roster, reg_events, users)
-    found = matched.groupBy("term_id").agg(F.count(F.lit(1)).alias("found"))
+    st = scoped_terms(terms, reg_events, users, "roster").where(F.col("allowed"))
+    counts = matches(_asked(st), _pending(roster), ROSTER_FIELDS, 1).groupBy("event_id", "t").agg(F.sum("found").alias("found"))
+    found = st.join(counts, ["event_id", "t"]).select("term_id", "found")
     return (
         asked.select("term_id", "event_id", "actor_id", hour.alias("hour"))
         .join(found, "term_id", "left")

@@ -47,3 +47,22 @@ def _by_term(df):
     for r in df.collect():
         found.setdefault(r.term_id, []).append(r)
     return found
+
+
+@pytest.fixture()
+def looked_up(monkeypatch):
+    """Every event's rows are indexed, in several groups."""
+    monkeypatch.setattr(search, "COMPARED_PAIRS", 0)
+    monkeypatch.setattr(search, "INDEXED_ROWS", 3)
+    monkeypatch.setattr(search, "INDEXED_SEARCHES", 4)
+
+
+TERMS = ["peña", "a_b", "a*b", "\\", "ZOË", "100%", "nobody", "back\\slash", "%", "ana 100% more", ""]
+# Which of NAMES each of TERMS finds; a missing name is listed as 'x', which '%' finds too.
+FOUND = [{1}, {2, 3}, {2, 3}, {4}, {5}, {0}, set(), {4}, set(range(7)), set(), set(range(7))]
+
+
+def test_indexed_rows_match_as_compared_ones(spark, tables, looked_up):
+    found = _by_term(search.roster_search(*tables(TERMS, NAMES)))
+    assert [{int(r.roster_id[1:]) for r in found.get(f"t{i}", [])} for i in range(len(TERMS))] == FOUND
+    assert sorted(r.position for r in found["t8"]) == list(range(1, 8))
