@@ -66,3 +66,11 @@ def test_indexed_rows_match_as_compared_ones(spark, tables, looked_up):
     found = _by_term(search.roster_search(*tables(TERMS, NAMES)))
     assert [{int(r.roster_id[1:]) for r in found.get(f"t{i}", [])} for i in range(len(TERMS))] == FOUND
     assert sorted(r.position for r in found["t8"]) == list(range(1, 8))
+
+
+def test_indexed_rows_are_counted_without_the_cap(spark, tables, looked_up):
+    terms, *others = tables(TERMS, NAMES)
+    asked = terms.selectExpr("*", "timestamp'2025-01-01 10:00:00' + make_interval(0, 0, 0, 0, int(substr(term_id, 2))) as requested_at")
+    load = search.roster_search_load(asked, *others, limit=2).orderBy("hour").collect()
+    assert [r.most_matches for r in load] == [len(f) for f in FOUND[:-1]] + [0]
+    assert [r.capped for r in load] == [int(len(f) >= 2) for f in FOUND[:-1]] + [0]
