@@ -74,3 +74,8 @@ def test_indexed_rows_are_counted_without_the_cap(spark, tables, looked_up):
     load = search.roster_search_load(asked, *others, limit=2).orderBy("hour").collect()
     assert [r.most_matches for r in load] == [len(f) for f in FOUND[:-1]] + [0]
     assert [r.capped for r in load] == [int(len(f) >= 2) for f in FOUND[:-1]] + [0]
+
+
+def test_searches_without_a_match_are_counted_from_the_index(spark, tables, looked_up):
+    [r] = search.search_miss_report(*tables(TERMS, NAMES)).collect()
+    assert (r.searches, r.misses, r.blank) == (11, 2, 1)
