@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +274,19 @@ def test_general_cascade(spark, world):
 
     _, refusals = C.cascade(tables, "users", spark.createDataFrame([("adm-a",)], "id string"))
     assert {r["event_id"] for r in refusals.collect()} == {"ev-a", "ev-a-del", "ev-none"}
+
+
+def test_roster_rows_without_a_link_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        roster = spark.range(1000).selectExpr("concat('r', id) as id", "if(id < 10, concat('p', id), null) as registered_participant_id")
+        people = spark.range(5).selectExpr("concat('p', id) as id")
+        rows = C.set_null_links(roster, people).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r.id for r in rows if r.link_cleared} == {f"r{i}" for i in range(5, 10)}
+    assert max(Counter(r.task for r in rows).values()) < 600
