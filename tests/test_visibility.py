@@ -48,3 +48,12 @@ def test_every_member_gets_an_events_roster_counts(spark, monkeypatch):
     rows = access.visible_roster(roster, events, users).collect()
     assert sorted((r.principal_id, r.event_id) for r in rows) == sorted(map(tuple, access.visible_events(events, users).collect()))
     assert {(r.roster_rows, r.pending) for r in rows} == {(2, 1)}
+
+
+def test_every_member_gets_an_events_participant_count(spark, monkeypatch):
+    monkeypatch.setattr(access, "BLOCK_ROWS", 3)
+    events, users = organization(spark, 22, 12)
+    participants = events.selectExpr("id as event_id", "explode(sequence(1, 2)) as n", "n = 1 as is_registered")
+    rows = access.visible_participants(participants, events, users).collect()
+    assert sorted((r.principal_id, r.event_id) for r in rows) == sorted(map(tuple, access.visible_events(events, users).collect()))
+    assert {r.participants for r in rows} == {2}
