@@ -57,3 +57,17 @@ def test_every_member_gets_an_events_participant_count(spark, monkeypatch):
     rows = access.visible_participants(participants, events, users).collect()
     assert sorted((r.principal_id, r.event_id) for r in rows) == sorted(map(tuple, access.visible_events(events, users).collect()))
     assert {r.participants for r in rows} == {2}
+
+
+def counted_pairs_size(spark, scratch, visible, rows_columns):
+    """Bytes that an organization's 2,000 events take with their counts, for each of 900 members."""
+    events, users = organization(spark, 2000, 900)
+    rows = events.selectExpr("id as event_id", "explode(sequence(1, 1 + abs(hash(id)) % 90)) as n", *rows_columns)
+    path = os.path.join(scratch, "counted")
+    visible(rows, events, users).write.parquet(path)
+    assert spark.read.parquet(path).count() == 1998 * 899
+    return sum(map(os.path.getsize, glob.glob(f"{path}/*.parquet")))
+
+
+def test_roster_counts_of_all_members_take_little_room(spark, scratch, shuffled):
+    assert counted_pairs_size(spark, scratch, access.visible_roster, ["n % 3 = 0 as is_registered"]) < 1998 * 899
