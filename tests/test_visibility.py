@@ -71,3 +71,7 @@ def counted_pairs_size(spark, scratch, visible, rows_columns):
 
 def test_roster_counts_of_all_members_take_little_room(spark, scratch, shuffled):
     assert counted_pairs_size(spark, scratch, access.visible_roster, ["n % 3 = 0 as is_registered"]) < 1998 * 899
+
+
+def test_participant_counts_of_all_members_take_little_room(spark, scratch, shuffled):
+    assert counted_pairs_size(spark, scratch, access.visible_participants, []) < 1998 * 899
