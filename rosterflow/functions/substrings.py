@@ -3,50 +3,88 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 
 # Ends every field of a text; this byte never occurs in UTF-8.
 FIELD_END = b"\xff"
 PART = 8
+# Occurrences of searches that are held at once, about.
+HELD = 2_000_000
+# What wildcards stand for, within a field: any run of characters, or one.
+ANY_RUN, ANY_ONE = rb"[^\xff]*", rb"[^\xff\x80-\xbf][\x80-\xbf]*"
 
 
 class TextIndex:
     """The sorted 8-byte parts of many texts, one starting at every byte.
 
     A text is the UTF-8 of its non-null fields, each followed by ``FIELD_END``.
-    A search looks its first bytes up in the sorted parts and reads only the
-    texts found there.
+    All searches are looked up together: their first bytes in the sorted parts,
+    and the bytes after them at the places found.
     """
 
     def __init__(self, texts: list[bytes]):
         self.texts = texts
         data = np.frombuffer(b"".join(texts) + bytes(PART), np.uint8)
-        parts = np.zeros(len(data) - PART, np.uint64)
+        self.parts = np.zeros(len(data) - PART, np.uint64)
         for i in range(PART):
-            parts = (parts << np.uint64(8)) | data[i:len(parts) + i]
-        order = np.argsort(parts)
-        self.parts = parts[order]
-        self.owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])[order]
-
-    def containing(self, piece: str) -> np.ndarray:
-        """Positions of the texts with a field that contains ``piece``, ascending."""
-        wanted = piece.encode("utf-8")
-        first = wanted[:PART]
-        low, high = (np.uint64(int.from_bytes(first.ljust(PART, fill), "big")) for fill in (b"\0", b"\xff"))
-        owners = self.owners[np.searchsorted(self.parts, low):np.searchsorted(self.parts, high, "right")]
-        found = np.flatnonzero(np.bincount(owners)) if len(owners) > len(self.texts) // 8 else np.unique(owners)
-        if len(wanted) > PART:
-            found = np.array([i for i in found if wanted in self.texts[i]], np.int64)
-        return found
-
-    def matching(self, term: str) -> np.ndarray:
-        """As ``containing``, where '%' and '*' stand for any run of characters and '_' for any one."""
-        term = term.strip("%*")
-        pieces = re.split(r"[%*_]", term)
-        found = self.containing(max(pieces, key=len))
-        if len(pieces) == 1:
-            return found
-        wild = {"%": ".*", "*": ".*", "_": "."}
-        pattern = re.compile("".join(wild.get(c) or re.escape(c) for c in term), re.DOTALL)
-        return np.array([i for i in found if any(map(pattern.search, self.texts[i].decode("utf-8", "surrogateescape").split("\udcff")[:-1]))], np.int64)
+            self.parts = (self.parts << np.uint64(8)) | data[i:len(self.parts) + i]
+        self.places = np.argsort(self.parts)
+        self.ordered = self.parts[self.places]
+        self.owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])[self.places]
+
+    def look_up(self, terms: list[str], keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first ``keep`` texts with a field that contains each term.
+
+        In a term, '%' and '*' stand for any run of characters and '_' for any one.
+        Output: positions of terms, positions of their texts (ascending for a
+        term), and how many texts the term matches in all.
+        """
+        terms = [t.strip("%*") for t in terms]
+        wild = np.array([re.search(r"[%*_]", t) is not None for t in terms], bool)
+        plain = np.flatnonzero(~wild)
+        found = [(np.array([], np.int64),) * 3]
+        for term, text, count in self._containing([terms[i].encode("utf-8") for i in plain], keep):
+            found.append((plain[term], text, count))
+        for i in np.flatnonzero(wild):
+            text = self._matching(terms[i])
+            kept = text[:keep]
+            found.append((np.full(len(kept), i), kept, np.full(len(kept), len(text))))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _containing(self, wanted: list[bytes], keep: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As ``look_up``, for strings without wildcards; each lot of the result holds some of them."""
+        lengths = np.array([max(1, -(-len(w) // PART)) for w in wanted], np.int64)
+        for n in np.unique(lengths):
+            same = np.flatnonzero(lengths == n)
+            low, high = (np.frombuffer(b"".join([wanted[i].ljust(n * PART, fill) for i in same]), ">u8").astype(np.uint64).reshape(-1, n)
+                         for fill in (b"\0", b"\xff"))
+            start = np.searchsorted(self.ordered, low[:, 0])
+            held = np.searchsorted(self.ordered, high[:, 0], "right") - start
+            for lot in np.split(np.arange(len(same)), np.flatnonzero(np.diff(np.cumsum(held) // HELD)) + 1):
+                at, s = _ranges(start[lot], held[lot])
+                for k in range(1, n):
+                    # The last byte ends a field, so what would go on after it is never found.
+                    part = self.parts[np.minimum(self.places[at] + k * PART, len(self.parts) - 1)]
+                    fits = (low[lot[s], k] <= part) & (part <= high[lot[s], k])
+                    at, s = at[fits], s[fits]
+                pairs = np.sort(s * len(self.texts) + self.owners[at])
+                pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+                first = np.searchsorted(pairs, np.arange(len(lot) + 1) * len(self.texts))
+                count = np.diff(first)
+                at, s = _ranges(first[:-1], np.minimum(count, keep))
+                yield same[lot[s]], pairs[at] - s * len(self.texts), count[s]
+
+    def _matching(self, term: str) -> np.ndarray:
+        """Positions of the texts that match a term with wildcards, ascending."""
+        piece = max(re.split(r"[%*_]", term), key=len).encode("utf-8")
+        wild = {"%": ANY_RUN, "*": ANY_RUN, "_": ANY_ONE}
+        pattern = re.compile(b"".join(wild.get(c) or re.escape(c.encode("utf-8")) for c in term))
+        return np.array([i for _, text, _ in self._containing([piece], len(self.texts)) for i in text if pattern.search(self.texts[i])], np.int64)
+
+
+def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges one after another, and which range each is of."""
+    which = np.repeat(np.arange(len(start)), length)
+    return np.arange(len(which)) + (start - np.cumsum(length) + length)[which], which

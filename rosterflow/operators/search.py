@@ -9,7 +9,6 @@ doesn't grow with searches times rows.
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ BUCKET_ROWS = 1000
 # An event with more searches times rows than this gets its text indexed, in groups of at most about this size.
 COMPARED_PAIRS = 1_000_000
 INDEXED_ROWS = 100_000
-INDEXED_SEARCHES = 50_000
+INDEXED_SEARCHES = 500_000
 PARTICIPANT_FIELDS = ("full_name", "email", "area")
 
 
@@ -108,15 +107,11 @@ def _look_up(keep: int):
 
     def answer(searches: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["newest", "row_id"], ascending=[False, True], ignore_index=True)
-        index = TextIndex(rows["text"].tolist())
-        hits = [index.matching(t) for t in searches["t"]] if len(rows) else [np.array([], np.int64)] * len(searches)
-        sizes = np.array([len(h) for h in hits], np.int64)
-        hits = [h[:keep] for h in hits]
-        kept = [len(h) for h in hits]
-        at = np.concatenate([np.array([], np.int64), *hits]).astype(np.int64)
-        out = rows[["row_id", "newest"]].take(at).reset_index(drop=True)
-        out["event_id"], out["t"] = np.repeat(searches["event_id"].to_numpy(), kept), np.repeat(searches["t"].to_numpy(), kept)
-        out["found"] = np.repeat(sizes, kept)
+        term, text, found = TextIndex(rows["text"].tolist()).look_up(searches["t"].tolist(), keep)
+        out = rows[["row_id", "newest"]].take(text).reset_index(drop=True)
+        for column in ("event_id", "t"):
+            out[column] = searches[column].to_numpy()[term]
+        out["found"] = found
         return out[["event_id", "t", "row_id", "newest", "found"]]
 
     return answer

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from rosterflow.functions import substrings
 from rosterflow.operators import search
 
 NOW = datetime(2025, 1, 1)
@@ -79,3 +80,19 @@ def test_indexed_rows_are_counted_without_the_cap(spark, tables, looked_up):
 def test_searches_without_a_match_are_counted_from_the_index(spark, tables, looked_up):
     [r] = search.search_miss_report(*tables(TERMS, NAMES)).collect()
     assert (r.searches, r.misses, r.blank) == (11, 2, 1)
+
+
+@pytest.mark.parametrize("held", [1, 7, substrings.HELD])
+def test_many_searches_are_looked_up_together(monkeypatch, held):
+    monkeypatch.setattr(substrings, "HELD", held)
+    texts = [["josé peña", "jose.pena@example.org"], ["ana", None], [None, None], ["peña josé", "josé p"], ["ana ana", "x"]]
+    index = substrings.TextIndex([b"".join(f.encode() + substrings.FIELD_END for f in fields if f is not None) for fields in texts])
+    whole = [f for fields in texts for f in fields if f]
+    terms = sorted({f[i:j] for f in whole for i in range(len(f)) for j in range(i + 1, len(f) + 1)} | {"anax", "example.org.", "jose.pena@example.com"})
+    want = {t: [i for i, fields in enumerate(texts) if any(t in (f or "") for f in fields)] for t in terms}
+    wild = {"jos_ p": [0, 3], "p%s_": [3], "a*a": [0, 1, 4], "%": [0, 1, 3, 4], "ana_x": [], "ana%x": []}
+    got = {}
+    for term, text, found in zip(*index.look_up(terms + list(wild), 2)):
+        got.setdefault((terms + list(wild))[term], []).append((text, found))
+    assert got == {t: [(i, len(f)) for i in f[:2]] for t, f in (want | wild).items() if f}
+    assert [len(column) for column in substrings.TextIndex([]).look_up(["a", "_"], 1)] == [0, 0, 0]
