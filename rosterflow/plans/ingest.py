@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import ingest as I
+from rosterflow.plans.documents import write_documents
 from rosterflow.plans.params import DEFAULT_NOW, SAMPLE_ROWS
 from rosterflow.plans.store import SnapshotStore, version_label
 from rosterflow.sources.files import parse_files
@@ -105,7 +106,7 @@ def roster_export_json(spark: SparkSession, tables_dir: str, store: SnapshotStor
     ).select("file_id", "analysis", F.coalesce("rows_loaded", F.lit(0).cast("long")).alias("rows_loaded"))
     report = store.write_table(version, "export_report", report)
     documents = store.attempt_path("roster_export", version, store.attempt(version))
-    I.export_documents(report, normalized).write.partitionBy("file_id").text(documents)
+    write_documents(I.export_documents(report, normalized), "file_id", documents)
     store.commit(version, ["upload_gate", "export_report"])
     return report
 

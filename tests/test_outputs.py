@@ -6,6 +6,7 @@ import os
 import shutil
 
 from rosterflow.plans import ingest
+from rosterflow.plans.documents import write_documents
 from rosterflow.plans.params import DEFAULT_NOW
 from rosterflow.plans.store import SnapshotStore
 from rosterflow.streaming.provisioning import LiveProvisioning
@@ -25,6 +26,16 @@ def test_one_document_per_accepted_file(spark, sf001, scratch):
         assert doc["rows"] == [c for (f, _), c in sorted(cells.items(), key=lambda x: x[0]) if f == file_id and any((c or {}).values())]
 
 
+def test_each_document_is_one_file_and_nothing_else(spark, scratch):
+    keys = ["a", "b c", "ñ/50%", "x=[1]", ""]
+    lines = spark.createDataFrame([(k, f"{k} {i}") for k in keys for i in range(3)], "key string, value string").repartition(2, "key")
+    write_documents(lines.sortWithinPartitions("key", "value"), "key", f"{scratch}/written")
+    assert [len(os.listdir(folder)) for folder in glob.glob(f"{scratch}/written/*")] == [1] * len(keys)
+    # Spark reads the keys back from the names of the folders; an empty one is null.
+    read = spark.read.text(f"{scratch}/written", wholetext=True).collect()
+    assert {r.key or "": r.value for r in read} == {k: "".join(f"{k} {i}\n" for i in range(3)) for k in keys}
+
+
 def test_provisioned_profiles_reach_users_once(spark, sf001, scratch):
     folder = f"{scratch}/accounts"
     os.mkdir(folder)
