@@ -82,6 +82,14 @@ def test_searches_without_a_match_are_counted_from_the_index(spark, tables, look
     assert (r.searches, r.misses, r.blank) == (11, 2, 1)
 
 
+def test_long_searches_miss_only_where_no_row_goes_on_alike(spark, tables, looked_up):
+    # Names made up for the test, which differ only after their first sixteen letters.
+    names = [f"maximiliano fernández {i}" for i in range(8)]
+    terms = [*names, *[f"{n}0" for n in names], "maximiliano_fern%7", "maximiliano_fern%8"]
+    [r] = search.search_miss_report(*tables(terms, names)).collect()
+    assert (r.searches, r.misses, r.blank) == (18, 9, 0)
+
+
 @pytest.mark.parametrize("held", [1, 7, substrings.HELD])
 def test_many_searches_are_looked_up_together(monkeypatch, held):
     monkeypatch.setattr(substrings, "HELD", held)
