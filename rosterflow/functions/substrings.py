@@ -10,6 +10,10 @@ import numpy as np
 # Ends every field of a text; this byte never occurs in UTF-8.
 FIELD_END = b"\xff"
 PART = 8
+# Bytes by which long terms are followed when only asking whether they occur, and how
+# many terms with wildcards are then sought one by one before an index is worth its making.
+STEP = 4
+SOUGHT = 500
 # Occurrences of searches that are held at once, about.
 HELD = 2_000_000
 # What wildcards stand for, within a field: any run of characters, or one.
@@ -26,10 +30,7 @@ class TextIndex:
 
     def __init__(self, texts: list[bytes]):
         self.texts = texts
-        data = np.frombuffer(b"".join(texts) + bytes(PART), np.uint8)
-        self.parts = np.zeros(len(data) - PART, np.uint64)
-        for i in range(PART):
-            self.parts = (self.parts << np.uint64(8)) | data[i:len(self.parts) + i]
+        self.parts = _parts(b"".join(texts))
         self.places = np.argsort(self.parts)
         self.ordered = self.parts[self.places]
         self.owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])[self.places]
@@ -78,12 +79,80 @@ class TextIndex:
 
     def _matching(self, term: str) -> np.ndarray:
         """Positions of the texts that match a term with wildcards, ascending."""
-        piece = max(re.split(r"[%*_]", term), key=len).encode("utf-8")
-        wild = {"%": ANY_RUN, "*": ANY_RUN, "_": ANY_ONE}
-        pattern = re.compile(b"".join(wild.get(c) or re.escape(c.encode("utf-8")) for c in term))
+        piece, pattern = _wildcards(term)
         return np.array([i for _, text, _ in self._containing([piece], len(self.texts)) for i in text if pattern.search(self.texts[i])], np.int64)
 
 
+def any_contains(texts: list[bytes], terms: list[str]) -> np.ndarray:
+    """Whether any text has a field that contains each term, read as ``TextIndex.look_up`` does.
+
+    Terms that begin alike are followed together, so that the work doesn't grow
+    with the number of places where terms occur.
+    """
+    data = b"".join(texts)
+    terms = [t.strip("%*") for t in terms]
+    wild = np.array([re.search(r"[%*_]", t) is not None for t in terms], bool)
+    found = np.zeros(len(terms), bool)
+    sought = np.flatnonzero(wild)
+    if len(sought) > SOUGHT:
+        found[sought[TextIndex(texts).look_up([terms[i] for i in sought], 1)[0]]] = True
+    else:
+        found[sought] = [_any_matches(data, terms[i]) for i in sought]
+
+    parts = _parts(data)
+    wanted = [t.encode("utf-8") for t in terms]
+    lengths = np.array([len(w) for w in wanted], np.int64)
+    # The terms still followed, and the places where their next bytes may be. A key is the number
+    # of the beginning that terms share, and the bytes after it; at first, only the bytes.
+    left, begun = np.flatnonzero(~wild), np.uint64(0)
+    places, keys, done, step = np.arange(len(parts)), parts, 0, PART
+    while len(left):
+        low, high = (begun | np.frombuffer(b"".join([wanted[i][done:done + step].ljust(step, fill) for i in left]), f">u{step}").astype(np.uint64)
+                     for fill in (b"\0", b"\xff"))
+        ordered = np.sort(keys)
+        held = np.searchsorted(ordered, low) < np.searchsorted(ordered, high, "right")
+        done += step
+        longer = lengths[left] > done
+        found[left[held & ~longer]] = True
+        left, low = left[held & longer], low[held & longer]
+        if len(left):
+            beginnings, begun = np.unique(low, return_inverse=True)
+            number = np.minimum(np.searchsorted(beginnings, keys), len(beginnings) - 1)
+            alike = beginnings[number] == keys
+            places, step = places[alike] + step, STEP
+            begun, number = (n.astype(np.uint64) << np.uint64(8 * STEP) for n in (begun, number[alike]))
+            keys = number | (parts[places] >> np.uint64(8 * (PART - STEP)))
+    return found
+
+
+def _any_matches(data: bytes, term: str) -> bool:
+    """Whether a term with wildcards matches any field of the joined texts."""
+    piece, pattern = _wildcards(term)
+    at = data.find(piece)
+    while 0 <= at < len(data):
+        end = data.index(FIELD_END, at)
+        if pattern.search(data, data.rfind(FIELD_END, 0, at) + 1, end):
+            return True
+        at = data.find(piece, end + 1)
+    return False
+
+
+def _wildcards(term: str) -> tuple[bytes, re.Pattern[bytes]]:
+    """The longest piece of a term between its wildcards, and the pattern of the whole term."""
+    piece = max(re.split(r"[%*_]", term), key=len).encode("utf-8")
+    wild = {"%": ANY_RUN, "*": ANY_RUN, "_": ANY_ONE}
+    return piece, re.compile(b"".join(wild.get(c) or re.escape(c.encode("utf-8")) for c in term))
+
+
+def _parts(data: bytes) -> np.ndarray:
+    """The ``PART`` bytes from every byte on, as numbers in the order of the bytes."""
+    padded = np.frombuffer(data + bytes(PART), np.uint8)
+    parts = np.zeros(len(data), np.uint64)
+    for i in range(PART):
+        parts = (parts << np.uint64(8)) | padded[i:len(data) + i]
+    return parts
+
+
 def _ranges(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all ranges one after another, and which range each is of."""
     which = np.repeat(np.arange(len(start)), length)

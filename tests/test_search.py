@@ -104,3 +104,24 @@ def test_many_searches_are_looked_up_together(monkeypatch, held):
         got.setdefault((terms + list(wild))[term], []).append((text, found))
     assert got == {t: [(i, len(f)) for i in f[:2]] for t, f in (want | wild).items() if f}
     assert [len(column) for column in substrings.TextIndex([]).look_up(["a", "_"], 1)] == [0, 0, 0]
+
+
+@pytest.mark.parametrize("sought", [0, substrings.SOUGHT])
+def test_terms_occur_where_the_index_finds_them(monkeypatch, sought):
+    monkeypatch.setattr(substrings, "SOUGHT", sought)
+    # Names made up for the test, which begin alike.
+    fields = [["josé peña", ""], ["maximiliano fernández uno"], ["maximiliano fernández dos", "ana"], []]
+    texts = [b"".join(f.encode() + substrings.FIELD_END for f in row) for row in fields]
+    whole = [f for row in fields for f in row]
+    parts = {f[i:j] for f in whole for i in range(len(f)) for j in range(i + 1, len(f) + 1)}
+    terms = sorted(parts | {p + "x" for p in parts} | {"fernández tres", "_", "%", "_%uno", "j_s_ p", "a*z d_s", "ana_", "uno%max", "é_e"})
+    found = set(substrings.TextIndex(texts).look_up(terms, 1)[0].tolist())
+    assert substrings.any_contains(texts, terms).tolist() == [i in found for i in range(len(terms))]
+    assert {terms[i] for i in found} == parts | {"_", "%", "_%uno", "j_s_ p", "a*z d_s"}
+    assert substrings.any_contains([], ["a", "_", "%"]).tolist() == [False] * 3
+
+
+def test_misses_are_counted_without_listing_matches(tables):
+    # One match settles a search, so rows are only tested for one, and not carried along.
+    plan = search.search_miss_report(*tables(TERMS, NAMES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "newest" not in plan
